@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillpoint.functions.maps import last_value_per_key
 from tillpoint.operators.events import actions
 from tillpoint.operators.members import CHECKPOINTS, effective_levels, perk_table
 
@@ -265,9 +266,9 @@ def inventory_maps(counts: DataFrame) -> DataFrame:
 
 
 def available_rewards(members: DataFrame) -> DataFrame:
-    """Inventory entries with a count above 0."""
+    """Inventory entries with a count above 0 (a repeated reward keeps its last count)."""
     return (
-        members.select("member_id", F.explode("inventory").alias("reward", "count"))
+        members.select("member_id", F.explode(last_value_per_key(F.col("inventory"))).alias("reward", "count"))
         .filter(F.col("count") > 0)
         .select("member_id", "reward", F.col("count").cast("int").alias("count"))
     )
@@ -333,3 +334,92 @@ def redeem_rewards(
         (F.col("previous") > 0).alias("accepted"),
         F.col("balance").cast("int").alias("balance_after"),
     )
+
+
+def replay_members(
+    members: DataFrame,
+    migrations: DataFrame,
+    receipts: DataFrame,
+    perks: DataFrame,
+    credits: DataFrame,
+    redemptions: DataFrame,
+    shifts: DataFrame,
+) -> DataFrame:
+    """Final members table after a whole period of events.
+
+    ``members`` is the full table after registration; ``migrations`` the
+    applied card migrations (with ``migrated_at``). A migration overwrites the
+    visit count, so only receipts after it add visits on top of the migrated
+    count; other members add all their receipts to the opening count. Visits
+    beyond the starting count earn checkpoint perks at the member's (migrated)
+    level; referral gifts are added, accepted redemptions taken away. The
+    active terminal follows ``shifts``.
+    """
+    migrated = migrations.select(
+        "member_id",
+        F.col("loyalty_level").alias("_mig_level"),
+        F.col("visits_count").alias("_mig_visits"),
+        "migrated_at",
+    )
+    matched = _client_receipts(receipts).join(
+        members.filter(F.col("client_id").isNotNull() & (F.col("client_id") != "")).select(
+            "member_id", "client_id"
+        ),
+        "client_id",
+    )
+    counted = (
+        matched.join(migrated.select("member_id", "migrated_at"), "member_id", "left")
+        .groupBy("member_id")
+        .agg(
+            F.count_if(F.col("migrated_at").isNull() | (F.col("transaction_time") > F.col("migrated_at"))).alias("n"),
+            F.max("transaction_time").alias("latest"),
+        )
+    )
+    state = (
+        members.join(migrated, "member_id", "left")
+        .join(counted, "member_id", "left")
+        .withColumn("loyalty_level", F.coalesce("_mig_level", "loyalty_level"))
+        .withColumn("is_card_migrated", F.col("_mig_level").isNotNull() | F.col("is_card_migrated"))
+        .withColumn("new_visits", F.coalesce("n", F.lit(0)).cast("int"))
+        .withColumn(
+            "visits_count",
+            (F.coalesce("_mig_visits", "visits_count", F.lit(0)) + F.col("new_visits")).cast("int"),
+        )
+        .withColumn("last_visit", F.greatest(F.to_date("latest"), F.col("last_visit")))
+    )
+    grants = grant_rewards(
+        state.select("member_id", "new_visits"),
+        state.select("member_id", "visits_count"),
+        state.select("member_id", "loyalty_level"),
+        perks,
+    )
+    spent = redemptions.filter("accepted").select(
+        "member_id", "reward", F.lit(-1).alias("count")
+    )
+    counts = credit_inventory(
+        state.select("member_id"),
+        state.select("member_id", "inventory"),
+        grants,
+        credits.select("member_id", "reward", "count").unionByName(spent),
+    )
+    inventories = inventory_maps(counts)
+    terminals = shifts.select("member_id", F.col("terminal_id").alias("_terminal"))
+    return (
+        state.drop("inventory")
+        .join(inventories, "member_id", "left")
+        .join(terminals, "member_id", "left")
+        .select(
+            "member_id",
+            "username",
+            "phone",
+            "client_id",
+            "referrer_id",
+            "last_visit",
+            "role",
+            F.col("loyalty_level").cast("int").alias("loyalty_level"),
+            "visits_count",
+            "is_card_migrated",
+            F.col("_terminal").alias("active_terminal_id"),
+            F.coalesce("inventory", F.create_map().cast("map<string,int>")).alias("inventory"),
+        )
+    )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillpoint.functions.maps import last_value_per_key
 from tillpoint.functions.phones import canonical_phone, phone_suffix, stored_phone
 from tillpoint.operators.events import actions, before, event_order, registrations
 
@@ -27,7 +28,8 @@ def conform_guests(guests: DataFrame) -> DataFrame:
 
     ``last_visit`` is parsed from dd.mm.yyyy text (null when unreadable); role
     defaults to 'client', level to 1 (0 is kept), visits to 0, the migration
-    flag to false and the inventory to an empty map.
+    flag to false and the inventory to an empty map. A reward listed twice in
+    an inventory keeps its last count.
     """
     return guests.select(
         "member_id",
@@ -41,7 +43,9 @@ def conform_guests(guests: DataFrame) -> DataFrame:
         F.coalesce("visits_count", F.lit(0)).cast("int").alias("visits_count"),
         F.coalesce("is_card_migrated", F.lit(False)).alias("is_card_migrated"),
         "active_terminal_id",
-        F.coalesce("inventory", F.create_map().cast("map<string,int>")).alias("inventory"),
+        F.coalesce(
+            last_value_per_key(F.col("inventory")), F.create_map().cast("map<string,int>")
+        ).alias("inventory"),
     )
 
 

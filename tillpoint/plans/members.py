@@ -159,3 +159,20 @@ def low_rating_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     r, l = receipts_and_lines(spark, tables_dir)
     return feedback.low_rating_alerts(t.bot_events, r, l, t.store_terminals)
+
+
+def member_state_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members table after replaying the period's registrations, migrations,
+    visits, checkpoint perks, referral gifts and redemptions."""
+    from tillpoint.operators import preorders
+
+    t = Tables(spark, tables_dir)
+    guests = _guests(spark, tables_dir)
+    credits = _referral_credits(spark, tables_dir)
+    registered = members.members_table(_registered(spark, tables_dir), guests)
+    migrations = members.migrate_cards(t.bot_events, guests)
+    redemptions = loyalty.redeem_rewards(t.bot_events, guests, credits)
+    shifts = preorders.active_shifts(t.bot_events, registered)
+    return loyalty.replay_members(
+        registered, migrations, receipts(spark, tables_dir), t.loyalty_perks, credits, redemptions, shifts
+    )
