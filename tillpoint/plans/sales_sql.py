@@ -105,3 +105,9 @@ LABEL_STORES = INGESTED + """
 SELECT r.receipt_id, r.terminal_id, coalesce(s.store_name, r.terminal_id) AS store_name
 FROM receipts r LEFT JOIN store_terminals s ON s.terminal_id = r.terminal_id
 """
+
+HOURLY_TERMINAL_SALES = INGESTED + """
+SELECT date_trunc('hour', transaction_time) AS window_start, terminal_id,
+    count(*) AS receipts_count, CAST(sum(amount) AS DOUBLE) AS revenue
+FROM receipts GROUP BY 1, 2
+"""

@@ -11,7 +11,17 @@ from tillpoint.sources.tables import Tables
 
 def parse_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current-weather fields of every readable poll."""
-    return weather.parse_weather(Tables(spark, tables_dir).weather_polls).drop("body")
+    return weather.parse_weather(Tables(spark, tables_dir).weather_polls).select(
+        "station_id",
+        "polled_at",
+        "temperature",
+        "feels_like",
+        "code",
+        "condition",
+        "wind_speed",
+        "precipitation",
+        "humidity",
+    )
 
 
 def business_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
