@@ -135,7 +135,7 @@ def _per_receipt(
         "amount",
         F.coalesce("items_qty", F.lit(0)).cast(MONEY).alias("items_qty"),
         F.coalesce("line_revenue", F.lit(0)).alias("line_revenue"),
-        (F.coalesce("line_cost", F.lit(0)) * factor).cast(MONEY).alias("receipt_cost"),
+        (F.coalesce("line_cost", F.lit(0)) * factor).alias("goods"),
     )
 
 
@@ -147,7 +147,13 @@ def receipt_totals(
     Receipts without lines keep zeros. The cost of goods is the sum of line
     costs times ``cogs_factor``.
     """
-    return _per_receipt(receipts, lines, scope, cogs_factor).drop("line_revenue")
+    return _per_receipt(receipts, lines, scope, cogs_factor).select(
+        "receipt_id",
+        "sale_date",
+        "amount",
+        "items_qty",
+        F.col("goods").cast(MONEY).alias("receipt_cost"),
+    )
 
 
 def sales_summary(
@@ -165,12 +171,12 @@ def sales_summary(
     a whole number. Everything is exact decimal arithmetic, rounded half-up at
     the end. No receipts gives one row of zeros.
     """
-    totals = receipt_totals(receipts, lines, scope, cogs_factor)
+    totals = _per_receipt(receipts, lines, scope, cogs_factor)
     headline = totals.agg(
         F.count(F.lit(1)).alias("total_receipts"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast(WIDE_MONEY).alias("revenue"),
         F.coalesce(F.sum("items_qty"), F.lit(0)).cast(WIDE_MONEY).alias("units"),
-        F.coalesce(F.sum("receipt_cost"), F.lit(0)).cast(WIDE_MONEY).alias("goods"),
+        F.coalesce(F.sum("goods"), F.lit(0)).cast(WIDE_MONEY).alias("goods"),
     )
     scoped = scope_receipts(receipts, scope)
     opex = monthly_opex_by_day(sales_days(scoped), stores, scope.terminal_id).agg(
@@ -221,7 +227,7 @@ def daily_profit(
         .groupBy("sale_date")
         .agg(
             F.sum("line_revenue").cast(WIDE_MONEY).alias("revenue"),
-            F.sum("receipt_cost").cast(WIDE_MONEY).alias("goods"),
+            F.sum("goods").cast(WIDE_MONEY).alias("goods"),
         )
     )
     monthly = monthly_opex_by_day(per_day.select("sale_date"), stores, scope.terminal_id)
