@@ -59,4 +59,5 @@ def latest_version(versions: DataFrame, touched: DataFrame, keys: list[str]) ->
     each batch wrote. Keeps only rows written by the latest batch per key.
     """
     last = touched.groupBy(*keys).agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
-    return versions.join(last, [*keys, BATCH_COLUMN], "left_semi").drop(BATCH_COLUMN)
+    columns = [c for c in versions.columns if c != BATCH_COLUMN]
+    return versions.join(last, [*keys, BATCH_COLUMN], "left_semi").select(*columns)
