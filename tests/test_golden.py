@@ -418,3 +418,30 @@ def test_menu_patches_apply_in_time_order(spark):
     row = menu.apply_menu_changes(catalog, changes).first()
     assert (row.name, row.description, row.prices, row.category, row.is_available) == (
         "Latte", None, {"250": m("210.56")}, "Coffee", False)
+
+
+def test_landed_pages_become_feed_rows(spark, tmp_path):
+    from tillpoint.sources.feed import read_receipt_pages
+
+    # Invented POS pages: page 7 holds two receipts, page 8 is empty.
+    page = {"rows": [
+        {"id": "a", "createdAt": "2026-07-01T10:00:00Z", "info": {"dateTime": "2026-07-01T10:00:00Z", "sum": 12345,
+         "deviceSerialNumber": "T1", "cashierInfo": {"positionAndSurname": "Kim"}, "customerInfo": {"externalId": "c1"}},
+         "positions": [{"info": {"name": "Latte", "quantity": 1, "finalPrice": 30000}}]},
+        {"id": "b", "info": {"dateTime": "2026-07-01T11:00:00"}},
+    ]}
+    (tmp_path / "page-000007.json").write_text(json.dumps(page))
+    (tmp_path / "page-000008.json").write_text(json.dumps({"rows": []}))
+    feed = read_receipt_pages(spark, str(tmp_path))
+    rows = sorted((r.page_id, r.page_pos, r.id) for r in feed.collect())
+    assert rows == [(7, 0, "a"), (7, 1, "b")]
+    receipts = {r.receipt_id: r for r in ingest.ingest_receipts(feed).collect()}
+    assert receipts["a"].amount == Decimal("123.45") and receipts["b"].terminal_id == "Unknown"
+
+
+def test_conform_table_adds_absent_columns(spark):
+    from tillpoint.sources.tables import conform_table
+
+    df = spark.createDataFrame([(1, None)], "member_id bigint, role string")
+    row = conform_table(df, "member_id bigint, role string, visits_count int", {"role": "client", "visits_count": 0}).first()
+    assert tuple(row) == (1, "client", 0)

@@ -107,3 +107,29 @@ class Tables:
         if name not in INPUT_SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.tables_dir, name)
+
+
+def conform_table(df: DataFrame, schema: str, defaults: dict | None = None) -> DataFrame:
+    """Any source as a declared table: one ``select`` of casts and defaults.
+
+    Columns of ``schema`` that ``df`` lacks are added as their default (or
+    null); present columns are cast to the declared type and nulls replaced by
+    the default where one is given. Extra columns are dropped.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StructType
+
+    defaults = defaults or {}
+    present = set(df.columns)
+    columns = []
+    for field in StructType.fromDDL(schema).fields:
+        default = defaults.get(field.name)
+        fallback = F.lit(default).cast(field.dataType) if default is not None else F.lit(None).cast(field.dataType)
+        if field.name in present:
+            value = F.col(field.name).cast(field.dataType)
+            if default is not None:
+                value = F.coalesce(value, fallback)
+        else:
+            value = fallback
+        columns.append(value.alias(field.name))
+    return df.select(*columns)
