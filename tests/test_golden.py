@@ -445,3 +445,26 @@ def test_conform_table_adds_absent_columns(spark):
     df = spark.createDataFrame([(1, None)], "member_id bigint, role string")
     row = conform_table(df, "member_id bigint, role string, visits_count int", {"role": "client", "visits_count": 0}).first()
     assert tuple(row) == (1, "client", 0)
+
+
+def test_floored_balances_carry_across_days_matches_a_loop(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for key in ("k1", "k2"):
+        for i in range(120):
+            # Invented ledger: mostly withdrawals of 1 with occasional credits.
+            delta = rng.choice([-1, -1, -1, 1, 2, 3])
+            rows.append((key, T(2026, 7, 1 + i // 10, i % 10), i, delta))
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz, i int, delta int")
+    got = {
+        (r.k, r.i): (r.previous, r.balance)
+        for r in loyalty.floored_balances(df, ["k"], ["t", "i"], F.to_date("t")).collect()
+    }
+    for key in ("k1", "k2"):
+        balance = 0
+        for _, _, i, delta in (r for r in rows if r[0] == key):
+            previous = balance
+            balance = max(0, balance + delta)
+            assert got[(key, i)] == (previous, balance)

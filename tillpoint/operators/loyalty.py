@@ -274,6 +274,49 @@ def available_rewards(members: DataFrame) -> DataFrame:
     )
 
 
+def floored_balances(
+    df: DataFrame, keys: list[str], order: list[str], bucket: Column, delta: str = "delta"
+) -> DataFrame:
+    """Running balance that never drops below 0, per key, in the given order.
+
+    With ``S`` the running sum of ``delta`` (starting from 0) the balance is
+    ``S - least(0, running_min(S))``: a step that would go below 0 stops at 0
+    and does not use up later credits. Adds ``balance`` (after the row) and
+    ``previous`` (before it).
+
+    The work is split by ``bucket`` (for example the day; it must never
+    decrease along ``order``): running sums and minima are taken inside each
+    (key, bucket), each bucket is summarised by its total and lowest running
+    sum, and a window over the bucket summaries (one row per key and bucket)
+    carries the state into the next bucket. A key with very many rows is thus
+    spread over many tasks instead of one.
+    """
+    tagged = df.withColumn("_bucket", bucket)
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    upto = inside.rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.withColumn("_s", F.sum(delta).over(upto)).withColumn("_m", F.min("_s").over(upto))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    summary = (
+        local.groupBy(*keys, "_bucket")
+        .agg(F.sum(delta).alias("_total"), F.min("_s").alias("_low"))
+        .withColumn("_p", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
+        .withColumn("_g", F.min(F.col("_p") + F.col("_low")).over(earlier))
+        .select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_bucket").alias("_k_bucket"), "_p", "_g")
+    )
+    # Null-safe keys: a request naming no reward still gets its own timeline.
+    condition = F.col("_bucket").eqNullSafe(F.col("_k_bucket"))
+    for k in keys:
+        condition = condition & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    joined = local.join(summary, condition).drop(*[f"_k_{k}" for k in keys], "_k_bucket")
+    running_sum = F.col("_p") + F.col("_s")
+    running_min = F.least(F.coalesce(F.col("_g"), F.col("_p") + F.col("_m")), F.col("_p") + F.col("_m"))
+    start = F.col("_p") - F.least(F.lit(0), F.coalesce(F.col("_g"), F.lit(0)))
+    with_balance = joined.withColumn("balance", running_sum - F.least(F.lit(0), running_min))
+    return with_balance.withColumn(
+        "previous", F.coalesce(F.lag("balance").over(inside), start)
+    ).drop("_bucket", "_s", "_m", "_p", "_g")
+
+
 def redeem_rewards(
     bot_events: DataFrame, opening: DataFrame, credits: DataFrame
 ) -> DataFrame:
@@ -283,6 +326,8 @@ def redeem_rewards(
     events, and one -1 per request. With ``S`` the running sum, the balance is
     ``S - least(0, running_min(S))`` (a refused request does not consume a
     later credit); a request is accepted when the previous balance is above 0.
+    The running state is carried day by day (``floored_balances``), so a
+    member with very many requests is not processed in one task.
     ``opening`` has ``member_id, inventory``; ``credits`` has ``member_id,
     reward, count, event_time, event_id``.
     """
@@ -319,14 +364,12 @@ def redeem_rewards(
         F.lit(False).alias("is_request"),
     )
     timeline = requests.unionByName(start).unionByName(gifts)
-    order = Window.partitionBy("member_id", "reward").orderBy(
-        "phase", "event_time", "event_id", "is_request"
-    )
-    running = order.rowsBetween(Window.unboundedPreceding, 0)
-    with_sum = timeline.withColumn("s", F.sum("delta").over(running))
-    with_balance = with_sum.withColumn(
-        "balance", F.col("s") - F.least(F.lit(0), F.min("s").over(running))
-    ).withColumn("previous", F.coalesce(F.lag("balance").over(order), F.lit(0)))
+    with_balance = floored_balances(
+        timeline,
+        ["member_id", "reward"],
+        ["phase", "event_time", "event_id", "is_request"],
+        F.coalesce(F.to_date("event_time"), F.lit("0001-01-01").cast("date")),
+    )
     return with_balance.filter("is_request").select(
         "event_id",
         "member_id",
