@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.operators import feedback, loyalty, members
+from tillpoint.operators import feedback, loyalty, members, preorders
 from tillpoint.plans.inputs import REPORT_AS_OF, receipts, receipts_and_lines
 from tillpoint.sources.tables import Tables
 
@@ -164,8 +164,6 @@ def low_rating_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def member_state_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members table after replaying the period's registrations, migrations,
     visits, checkpoint perks, referral gifts and redemptions."""
-    from tillpoint.operators import preorders
-
     t = Tables(spark, tables_dir)
     guests = _guests(spark, tables_dir)
     credits = _referral_credits(spark, tables_dir)

@@ -2,7 +2,7 @@
 
 Every input is read with an explicit schema (no inference), so a nested field
 that a query does not touch is pruned from the Parquet scan and a producer that
-drifts from the contract fails loudly instead of silently changing types.
+drifts from the declared types fails loudly instead of silently changing them.
 """
 
 from __future__ import annotations
