@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillpoint.functions.clock import wall_clock
 from tillpoint.operators.scope import ALL, Scope, scope_receipts
 
 # RFM segments in the order they are tested; the first that holds wins.
@@ -45,7 +46,7 @@ def rfm_customers(receipts: DataFrame, as_of: dt.datetime, scope: Scope = ALL) -
     Recency counts whole 24-hour periods from the last visit to ``as_of``
     (not calendar midnights).
     """
-    clock = F.lit(as_of).cast("timestamp_ntz")
+    clock = wall_clock(as_of)
     per_client = (
         _identified(scope_receipts(receipts, scope))
         .groupBy("client_id")

@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillpoint.functions.clock import wall_clock
 from tillpoint.functions.receipts import (
     MONEY,
     minor_to_money,
@@ -197,7 +198,7 @@ def incremental_window(
     Receipts that arrive later with an older time are not requested again;
     the streaming ingest accepts them instead.
     """
-    clock = F.lit(as_of).cast("timestamp_ntz")
+    clock = wall_clock(as_of)
     return receipts.agg(F.max("transaction_time").alias("latest")).select(
         F.coalesce(
             F.col("latest") + F.expr("INTERVAL 1 SECOND"),

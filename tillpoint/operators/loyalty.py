@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillpoint.functions.clock import wall_clock
 from tillpoint.functions.maps import last_value_per_key
 from tillpoint.operators.events import actions
 from tillpoint.operators.members import CHECKPOINTS, effective_levels, perk_table
@@ -156,7 +157,7 @@ def drain_due_tasks(
     a known member; other tasks stay pending. A batch counts the due visits
     and lists due feedback receipts by (scheduled time, receipt id).
     """
-    clock = F.lit(as_of).cast("timestamp_ntz")
+    clock = wall_clock(as_of)
     due = tasks.filter(
         (~F.col("is_sent")) & (F.col("scheduled_time") <= clock) & F.col("task_type").isin(*TASK_TYPES)
     ).join(members.select("member_id"), "member_id", "left_semi")

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillpoint.functions.clock import wall_clock
+
 
 def _as_date(value: dt.date | str | None) -> dt.date | None:
     if value is None or value == "":
@@ -38,11 +40,11 @@ class Scope:
         end = _as_date(self.end_date)
         if start is not None:
             conditions.append(
-                F.col(time_col) >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
+                F.col(time_col) >= wall_clock(dt.datetime.combine(start, dt.time()))
             )
         if end is not None:
             upper = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-            conditions.append(F.col(time_col) < F.lit(upper).cast("timestamp_ntz"))
+            conditions.append(F.col(time_col) < wall_clock(upper))
         if self.terminal_id:
             conditions.append(F.col(terminal_col) == F.lit(self.terminal_id))
         if not conditions:
