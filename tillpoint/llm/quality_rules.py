@@ -83,9 +83,9 @@ def quality_rules(
     base_failed = (F.col("n") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n"))
     left = F.length(F.regexp_replace("clean_text", _GAP, ""))
     lost = 100 * (F.col("word_chars") - left) > max_lost_percent * F.col("word_chars")
-    return steps.select(
-        "row.*",
-        F.struct(
+    # exploded from an array of one, so that a filter on the verdict is not pushed below the steps
+    rules = F.explode(
+        F.array(F.struct(
             F.col("n").cast("long").alias("n_words"),
             "word_chars",
             (F.length("text") - F.length(F.regexp_replace("text", _SYMBOLS, ""))).cast("long").alias("n_symbols"),
@@ -94,8 +94,9 @@ def quality_rules(
             base_failed.alias("base_failed"),
             (~base_failed & ~lost).alias("kept"),
             "clean_text",
-        ).alias("rules"),
+        ))
     )
+    return steps.select("row.*", rules.alias("rules"))
 
 
 def line_fails(line: Column) -> Column:
