@@ -120,13 +120,11 @@ def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def _links(distinct: DataFrame, radius: int, shard_limit: int) -> DataFrame:
     """Edges that join all fingerprints within the radius, few enough to span them."""
-    shards = distinct.select("bits", F.explode(_shard_keys(F.col("bits"), 16, range(4))).alias("shard"))
-    sizes = shards.groupBy(F.xxhash64("shard").alias("key")).count().where(F.col("count") > shard_limit).select("key")
-    keyed = shards.withColumn("key", F.xxhash64("shard"))
-    large = keyed.join(sizes, "key", "left_semi")
-    finer = large.select("bits", F.explode(_finer_keys(F.col("bits"), F.col("shard"))).alias("shard")).withColumn("key", F.xxhash64("shard"))
+    shards = distinct.selectExpr("bits", f"posexplode({_shard_keys()}) as (pair, key)")
+    large = shards.groupBy("key").count().where(F.col("count") > shard_limit).select("key")
+    finer = shards.join(large, "key", "left_semi").selectExpr("bits", f"explode({_finer_keys()}) as key")
     return (
-        keyed.join(sizes, "key", "left_anti")
+        shards.join(large, "key", "left_anti")
         .select("key", "bits")
         .union(finer.select("key", "bits"))
         .repartition("key")
@@ -135,36 +133,24 @@ def _links(distinct: DataFrame, radius: int, shard_limit: int) -> DataFrame:
     )
 
 
-def _block(bits, width: int, place: int):
-    return F.shiftrightunsigned(bits, width * place).bitwiseAND((1 << width) - 1)
+def _block(width: int, place: int) -> str:
+    return f"shiftrightunsigned(bits, {width * place}) & {(1 << width) - 1}"
 
 
-def _shard_keys(bits, width: int, places):
-    """One key for each pair of blocks: which pair, and what they hold."""
-    return F.array(
-        *(
-            F.struct(F.lit(n).alias("pair"), _block(bits, width, i).alias("one"), _block(bits, width, j).alias("two"), F.lit(-1).alias("part"), F.lit(0).cast("long").alias("rest"))
-            for n, (i, j) in enumerate(combinations(places, 2))
-        )
-    )
+def _shard_keys() -> str:
+    """One key for each pair of 16-bit blocks: a hash of which pair, and what they hold."""
+    pairs = enumerate(combinations(range(4), 2))
+    return "array({})".format(", ".join(f"xxhash64({n}, {_block(16, i)}, {_block(16, j)})" for n, (i, j) in pairs))
 
 
-def _finer_keys(bits, shard):
+def _finer_keys() -> str:
     """Cut a shard by pairs of the four 8-bit blocks outside its own two."""
-    keys = F.array()
+    cases = []
     for n, pair in enumerate(combinations(range(4), 2)):
         outside = [2 * place + half for place in range(4) if place not in pair for half in (0, 1)]
-        finer = F.array(
-            *(
-                F.struct(
-                    F.lit(n).alias("pair"), shard["one"].alias("one"), shard["two"].alias("two"), F.lit(m).alias("part"),
-                    (_block(bits, 8, i) * 256 + _block(bits, 8, j)).alias("rest"),
-                )
-                for m, (i, j) in enumerate(combinations(outside, 2))
-            )
-        )
-        keys = finer if n == 0 else F.when(shard["pair"] == n, finer).otherwise(keys)
-    return keys
+        keys = (f"xxhash64(key, {i}, {j}, {_block(8, i)}, {_block(8, j)})" for i, j in combinations(outside, 2))
+        cases.append(f"when {n} then array({', '.join(keys)})")
+    return f"case pair {' '.join(cases)} end"
 
 
 def _tree_links(radius: int):
