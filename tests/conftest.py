@@ -15,6 +15,9 @@ if HERE not in sys.path:
     sys.path.insert(0, HERE)
 
 
+from table_folders import data_dir
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     from tillpoint.session import build_session
@@ -26,11 +29,6 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-def data_dir(name: str) -> str:
-    """A table folder below TEST_DATA_DIR (sf0.001, sf0.01, sf0.1, ...)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return data_dir("sf0.01")

@@ -6,8 +6,8 @@ import os
 
 import pytest
 
-from conftest import data_dir
 from oracle import diff, duck_connection, duck_rows, spark_rows
+from table_folders import data_dir
 from tillpoint.plans import (
     customers,
     customers_sql,

@@ -1,70 +1,23 @@
 """Keyword categories: the first rule whose keyword occurs in a name wins.
 
-Rules are a small, fixed configuration table (``priority, category,
-keywords``). They are compiled once into a single ``CASE WHEN`` expression of
-plain substring tests, which runs inside whole-stage code generation on the
-executors; no join and no Python runs per row. Keywords are used exactly as
-stored: no trimming (a trailing space matters) and no regex meaning.
+The rule table (``priority, category, keywords``) enters a query as one array in
+priority order, by a scalar subquery, so it may hold any number of keywords and is
+never fetched while the query is built. Keywords are used exactly as stored: no
+trimming (a trailing space matters) and no regex meaning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 OTHER = "other"
 
-# Upper bound on keywords compiled into one expression; a rule table beyond it
-# is not configuration any more and should be matched with a join instead.
-MAX_KEYWORDS = 5000
 
-
-def load_rules(rules: DataFrame) -> list[tuple[int, str, list[str]]]:
-    """Rule rows ordered by priority, after checking the table is small."""
-    rows = (
-        rules.select("priority", "category", "keywords")
-        .orderBy("priority")
-        .limit(MAX_KEYWORDS + 1)
-        .collect()
-    )
-    total = sum(len(r["keywords"] or []) for r in rows)
-    if len(rows) > MAX_KEYWORDS or total > MAX_KEYWORDS:
-        raise ValueError(f"category rules exceed {MAX_KEYWORDS} keywords")
-    return [(r["priority"], r["category"], list(r["keywords"] or [])) for r in rows]
-
-
-def _matches_any(lowered: Column, keywords: list[str]) -> Column:
-    condition = F.lit(False)
-    for keyword in keywords:
-        if keyword is None:
-            continue
-        condition = condition | (F.instr(lowered, F.lit(keyword)) > 0)
-    return condition
-
-
-def category_of(
-    name: Column, rules: list[tuple[int, str, list[str]]], default: str = OTHER
-) -> Column:
-    """Category of the first matching rule for a Unicode lower-cased name."""
-    lowered = F.lower(name)
-    expression = None
-    for _, category, keywords in rules:
-        test = _matches_any(lowered, keywords)
-        expression = F.when(test, F.lit(category)) if expression is None else expression.when(
-            test, F.lit(category)
-        )
-    if expression is None:
-        return F.lit(default)
-    return expression.otherwise(F.lit(default))
-
-
-def priority_of(name: Column, rules: list[tuple[int, str, list[str]]]) -> Column:
-    """Priority of the first matching rule, null when no rule matches."""
-    lowered = F.lower(name)
-    expression = None
-    for priority, _, keywords in rules:
-        test = _matches_any(lowered, keywords)
-        expression = F.when(test, F.lit(priority)) if expression is None else expression.when(
-            test, F.lit(priority)
-        )
-    return F.lit(None).cast("int") if expression is None else expression
+def with_first_rule(items: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``rule``, the first rule that matches ``item_name``, or null."""
+    ordered = rules.agg(F.array_sort(F.collect_list(F.struct("priority", "category", "keywords")))).scalar()
+    lowered = F.lower("item_name")
+    matching = F.filter("_rules", lambda rule: F.exists(rule["keywords"], lambda keyword: F.contains(lowered, keyword)))
+    first = F.get(F.transform(matching, lambda rule: F.struct(rule["priority"], rule["category"])), F.lit(0))
+    return items.withColumn("_rules", ordered).withColumn("rule", first).drop("_rules")

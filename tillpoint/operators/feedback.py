@@ -127,3 +127,24 @@ def low_rating_alerts(
             F.coalesce("lines", F.array().cast("array<string>")).alias("lines"),
         )
     )
+
+
+def cashier_ratings(feedback: DataFrame, receipts: DataFrame, low: int = MAX_ALERT_RATING) -> DataFrame:
+    """Number and mean of the ratings of each cashier and terminal.
+
+    Ratings of receipts that are not stored count for 'Unknown' at 'Unknown'. They
+    are summed per receipt before they meet the receipts.
+    """
+    per_receipt = feedback.groupBy("receipt_id").agg(
+        F.count("*").alias("n"), F.sum("rating").alias("total"), F.count_if(F.col("rating") <= low).alias("low")
+    )
+    unknown = F.lit("Unknown")
+    return (
+        per_receipt.join(receipts.select("receipt_id", "cashier_name", "terminal_id"), "receipt_id", "left")
+        .groupBy(F.coalesce("cashier_name", unknown).alias("cashier_name"), F.coalesce("terminal_id", unknown).alias("terminal_id"))
+        .agg(
+            F.sum("n").alias("ratings_count"),
+            (F.sum("total").cast("double") / F.sum("n")).alias("avg_rating"),
+            F.sum("low").alias("low_ratings"),
+        )
+    )

@@ -7,9 +7,10 @@ and falls back to a shuffle join if they ever grow.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillpoint.functions.maps import last_value_per_key
 from tillpoint.operators.preorders import size_of
 
 MONEY = "decimal(18,2)"
@@ -49,10 +50,23 @@ def conform_menu_items(menu: DataFrame) -> DataFrame:
     )
 
 
-def add_menu_items(menu: DataFrame, new_items: DataFrame) -> DataFrame:
-    """Append new items after validation and defaults (existing ids kept)."""
-    added = conform_menu_items(new_items).join(menu.select("menu_item_id"), "menu_item_id", "left_anti")
-    return menu.unionByName(added.select(*MENU_COLUMNS))
+def new_menu_items(menu: DataFrame, submitted: DataFrame) -> DataFrame:
+    """Submitted items with defaults for what they leave out, and ids after the menu's.
+
+    ``submitted`` has ``source_item_id``, which sets the order of the new ids. Fields
+    that are given stay as they are. A menu is edited by hand, so one task numbers it.
+    """
+    highest = menu.agg(F.coalesce(F.max("menu_item_id"), F.lit(0))).scalar()
+    return submitted.select(
+        "source_item_id",
+        (highest + F.row_number().over(Window.orderBy("source_item_id"))).cast("bigint").alias("menu_item_id"),
+        "name",
+        F.coalesce("description", F.lit("")).alias("description"),
+        last_value_per_key(F.col("prices")).cast(PRICES).alias("prices"),
+        F.coalesce("category", F.lit(FALLBACK_CATEGORY)).alias("category"),
+        F.coalesce("allowed_modifiers", F.array().cast("array<string>")).alias("allowed_modifiers"),
+        F.coalesce("is_available", F.lit(True)).alias("is_available"),
+    )
 
 
 # Patchable fields: (name, target type, whether an explicit null clears it).

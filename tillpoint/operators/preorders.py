@@ -92,11 +92,11 @@ def order_status(orders: DataFrame, bot_events: DataFrame) -> DataFrame:
     Transitions are not checked; events for unknown orders are ignored.
     """
     latest = actions(bot_events, "order_status").groupBy("order_id").agg(
-        F.max_by("argument", event_order()).alias("_status")
+        F.max_by(F.struct("argument"), event_order()).alias("_last")
     )
     return orders.join(latest, "order_id", "left").withColumn(
-        "status", F.coalesce("_status", F.lit("new"))
-    ).drop("_status")
+        "status", F.when(F.col("_last").isNull(), "new").otherwise(F.col("_last.argument"))
+    ).drop("_last")
 
 
 def active_shifts(bot_events: DataFrame, members: DataFrame) -> DataFrame:

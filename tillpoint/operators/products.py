@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillpoint.functions.categories import OTHER, category_of, load_rules, priority_of
+from tillpoint.functions.categories import OTHER, with_first_rule
 from tillpoint.operators.scope import ALL, Scope, scope_receipts, scoped_lines
 
 MONEY = "decimal(18,2)"
@@ -32,9 +32,8 @@ def categorize_items(names: DataFrame, rules: DataFrame, default: str = OTHER) -
     Matching is a substring test on the Unicode lower-cased name, so the case
     of a name never changes its category.
     """
-    compiled = load_rules(rules)
-    return names.select("item_name").distinct().select(
-        "item_name", category_of(F.col("item_name"), compiled, default).alias("category")
+    return with_first_rule(names.select("item_name").distinct(), rules).select(
+        "item_name", F.coalesce("rule.category", F.lit(default)).alias("category")
     )
 
 
@@ -50,15 +49,10 @@ def category_revenue(
     Names are classified once each, after revenue is summed per name.
     ``priority`` is the matching rule's priority, null for the default.
     """
-    compiled = load_rules(rules)
     per_item = item_revenue(receipts, lines, scope)
-    name = F.col("item_name")
     return (
-        per_item.select(
-            category_of(name, compiled, default).alias("category"),
-            priority_of(name, compiled).alias("priority"),
-            "revenue",
-        )
+        with_first_rule(per_item, rules)
+        .select(F.coalesce("rule.category", F.lit(default)).alias("category"), "rule.priority", "revenue")
         .groupBy("category")
         .agg(F.min("priority").alias("priority"), F.sum("revenue").alias("revenue"))
         .filter(F.col("revenue") > 0)

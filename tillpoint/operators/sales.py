@@ -364,3 +364,13 @@ def label_stores(
     return labelled.withColumn("store_name", F.coalesce("_store_name", default)).drop(
         "_store_terminal", "_store_name"
     )
+
+
+def cashier_shift_hours(receipts: DataFrame) -> DataFrame:
+    """First and last sale of each cashier, terminal and day, and the hours between."""
+    first, last = F.min("transaction_time"), F.max("transaction_time")
+    return (
+        receipts.groupBy("cashier_name", "terminal_id", _sale_date().alias("sale_date"))
+        .agg(first.alias("first_receipt"), last.alias("last_receipt"), F.count("*").alias("receipts_count"))
+        .withColumn("shift_hours", F.expr("timestampdiff(MICROSECOND, first_receipt, last_receipt) / 3.6e9D"))
+    )

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillpoint.operators import feedback, loyalty, members, preorders
 from tillpoint.plans.inputs import REPORT_AS_OF, receipts, receipts_and_lines
+from tillpoint.session import scratch_path
+from tillpoint.sources.sinks import store_table, stored
 from tillpoint.sources.tables import Tables
 
 
@@ -57,6 +59,7 @@ def _registered(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@stored("members")
 def register_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members after chat registrations: updated guests plus newcomers."""
     return _registered(spark, tables_dir)
@@ -73,6 +76,7 @@ def loyalty_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return members.loyalty_cards(t.guests, t.loyalty_perks)
 
 
+@stored("migrations")
 def migrate_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Applied paper-card migrations."""
     t = Tables(spark, tables_dir)
@@ -84,6 +88,7 @@ def number_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loyalty.number_visits(receipts(spark, tables_dir), Tables(spark, tables_dir).guests)
 
 
+@stored("members")
 def accrue_member_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members' visit counters and last visit advanced by stored receipts."""
     return loyalty.accrue_visits(receipts(spark, tables_dir), _guests(spark, tables_dir))
@@ -95,6 +100,7 @@ def _tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loyalty.schedule_tasks(visits, guests)
 
 
+@stored("tasks")
 def schedule_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visit and feedback tasks of every numbered visit."""
     return _tasks(spark, tables_dir)
@@ -108,8 +114,15 @@ def _drained(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drain_due_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-member batches of due tasks at the report clock."""
-    return _drained(spark, tables_dir)
+    """Per-member batches of due tasks at the report clock.
+
+    The task table is stored with the drained tasks marked as sent.
+    """
+    folder = scratch_path(spark, "drain_due_tasks")
+    tasks = store_table(_tasks(spark, tables_dir), f"{folder}/queued")
+    batches, marked = loyalty.drain_due_tasks(tasks, Tables(spark, tables_dir).guests, REPORT_AS_OF)
+    store_table(marked, f"{folder}/tasks")
+    return store_table(batches, f"{folder}/batches")
 
 
 def _grants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,6 +138,7 @@ def grant_rewards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _grants(spark, tables_dir)
 
 
+@stored("members")
 def credit_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reward inventory after perks and referral gifts."""
     return loyalty.credit_inventory(
@@ -149,11 +163,13 @@ def redeem_rewards(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@stored("feedback")
 def record_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings with the comments written after them."""
     return feedback.record_feedback(Tables(spark, tables_dir).bot_events)
 
 
+@stored("outbox")
 def low_rating_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts for commented ratings of 3 or less."""
     t = Tables(spark, tables_dir)
@@ -174,3 +190,9 @@ def member_state_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loyalty.replay_members(
         registered, migrations, receipts(spark, tables_dir), t.loyalty_perks, credits, redemptions, shifts
     )
+
+
+def cashier_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Guest ratings per cashier and terminal, with the number of low ones."""
+    rated = feedback.record_feedback(Tables(spark, tables_dir).bot_events)
+    return feedback.cashier_ratings(rated, receipts(spark, tables_dir))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillpoint.operators import menu, preorders
+from tillpoint.session import scratch_path
+from tillpoint.sources.sinks import store_table, stored
 from tillpoint.sources.tables import Tables
 
 
@@ -21,21 +23,25 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preorders.preorder_lines(_validated(spark, tables_dir))
 
 
+@stored("orders")
 def ingest_preorders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted pre-orders as order headers."""
     return _orders(spark, tables_dir)
 
 
+@stored("order_lines")
 def preorder_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line rows of accepted pre-orders."""
     return _lines(spark, tables_dir)
 
 
+@stored("quarantine")
 def preorder_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refused pre-orders with the reason."""
     return preorders.preorder_rejects(_validated(spark, tables_dir))
 
 
+@stored("orders")
 def order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current status of every accepted pre-order."""
     return preorders.order_status(_orders(spark, tables_dir), Tables(spark, tables_dir).bot_events).select(
@@ -79,6 +85,7 @@ def conform_menu_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return menu.conform_menu_items(Tables(spark, tables_dir).menu_catalog)
 
 
+@stored("menu")
 def apply_menu_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The menu after applying all dashboard patches."""
     t = Tables(spark, tables_dir)
@@ -112,3 +119,13 @@ def cart_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     priced = menu.price_cart_lines(_lines(spark, tables_dir), t.menu_catalog, t.modifier_options)
     return menu.cart_totals(_orders(spark, tables_dir), priced)
+
+
+def add_menu_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every menu item submitted once more as a new one; the longer menu is stored."""
+    current = Tables(spark, tables_dir).menu_catalog
+    folder = scratch_path(spark, "add_menu_items")
+    added = menu.new_menu_items(current, current.withColumnRenamed("menu_item_id", "source_item_id"))
+    added = store_table(added, f"{folder}/added")
+    store_table(current.unionByName(added.drop("source_item_id")), f"{folder}/menu")
+    return added

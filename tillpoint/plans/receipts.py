@@ -3,22 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillpoint.operators import ingest
 from tillpoint.plans.inputs import REPORT_AS_OF, receipts
+from tillpoint.session import scratch_path
+from tillpoint.sources.sinks import store_table, stored
 from tillpoint.sources.tables import Tables
 
+# The stored tables hold what was fetched before; the batch is the rest.
+BATCH_FROM = "2026-06-01 00:00:00"
+
 
 def ingest_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deduplicated receipts table; the first valid delivery of each id wins."""
-    return ingest.ingest_receipts(Tables(spark, tables_dir).receipt_feed)
+    """Deduplicated receipts table; the first valid delivery of each id wins.
+
+    Deliveries that cannot be stored go to a quarantine table beside it.
+    """
+    feed, folder = Tables(spark, tables_dir).receipt_feed, scratch_path(spark, "ingest_receipts")
+    store_table(ingest.receipt_rejects(feed), f"{folder}/quarantine")
+    return store_table(ingest.ingest_receipts(feed), f"{folder}/receipts")
 
 
+@stored("lines")
 def ingest_receipt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Receipt lines; each receipt keeps the lines of its last valid delivery."""
     return ingest.ingest_receipt_lines(Tables(spark, tables_dir).receipt_feed)
 
 
+@stored("quarantine")
 def receipt_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed deliveries without a receipt id or a readable sale time."""
     return ingest.receipt_rejects(Tables(spark, tables_dir).receipt_feed)
@@ -32,3 +45,20 @@ def parse_receipt_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next fetch window of the receipt poller at the report clock."""
     return ingest.incremental_window(receipts(spark, tables_dir), REPORT_AS_OF)
+
+
+def merge_receipt_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What merging the deliveries since ``BATCH_FROM`` changes in the stored tables.
+
+    The merged receipts and lines, and the rejected deliveries, are stored.
+    """
+    feed, folder = Tables(spark, tables_dir).receipt_feed, scratch_path(spark, "merge_receipt_batch")
+    fetched = F.col("fetched_at") < F.lit(BATCH_FROM).cast("timestamp_ntz")
+    old, new = feed.where(fetched), feed.where(~fetched)
+    receipts, lines = (store_table(df, f"{folder}/old_{n}") for n, df in zip(("receipts", "lines"), ingest.ingest_feed(old), strict=True))
+    batch, batch_lines = ingest.ingest_feed(new)
+    merged, _ = ingest.insert_new_receipts(receipts, batch)
+    merged = store_table(merged, f"{folder}/receipts")
+    merged_lines = store_table(ingest.replace_receipt_lines(lines, batch, batch_lines), f"{folder}/lines")
+    store_table(ingest.receipt_rejects(new), f"{folder}/quarantine")
+    return ingest.merge_report(batch.select("receipt_id"), receipts, lines, merged, merged_lines)

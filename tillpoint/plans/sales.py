@@ -84,3 +84,8 @@ def label_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
         receipts(spark, tables_dir), Tables(spark, tables_dir).store_terminals
     )
     return labelled.select("receipt_id", "terminal_id", "store_name")
+
+
+def cashier_shift_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measured shift length per cashier, terminal and day."""
+    return sales.cashier_shift_hours(receipts(spark, tables_dir))

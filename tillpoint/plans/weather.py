@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillpoint.operators import weather
 from tillpoint.plans.inputs import receipts
+from tillpoint.sources.sinks import stored
 from tillpoint.sources.tables import Tables
 
 
@@ -31,6 +32,7 @@ def business_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@stored("weather_log")
 def hourly_weather_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly weather log per station."""
     return weather.hourly_weather_log(Tables(spark, tables_dir).weather_polls)

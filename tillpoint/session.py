@@ -2,14 +2,12 @@
 
 Jobs that cut lineage or keep streaming state write under the folder named by
 ``spark.checkpoint.dir``. On a cluster this must be a shared file system
-(HDFS, S3, ABFS, ...); it is read from the session and never invented there.
-Only a local-mode session without the setting gets a private scratch folder.
+(HDFS, S3, ABFS, ...). A session without the setting uses a folder below its
+warehouse, which all executors share as well.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,10 +49,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for written intermediate tables and stream checkpoints.
 
     Order of preference: the SparkContext checkpoint folder, the
-    ``spark.checkpoint.dir`` setting, and, for a local-mode session only, a
-    fresh private folder under the system temp directory. A cluster session
-    without the setting is an error, because a machine-local folder would not
-    survive the loss of an executor.
+    ``spark.checkpoint.dir`` setting, and a folder below the session's warehouse.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -63,29 +58,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder so that "
-            "written intermediate tables survive executor loss"
-        )
-    local = tempfile.mkdtemp(prefix="tillpoint-")
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir() or local
+    folder = configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/.work"
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir() or folder
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be used by Python I/O."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)

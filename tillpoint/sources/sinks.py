@@ -1,11 +1,18 @@
-"""Report sinks: JSON records and Parquet folders for downstream consumers."""
+"""Sinks: stored tables, and reports as JSON records and Parquet for downstream consumers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import wraps
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, TimestampNTZType, TimestampType
 
+from tillpoint.session import scratch_path
+
+Job = Callable[[SparkSession, str], DataFrame]
+
 
 def json_ready(df: DataFrame) -> DataFrame:
     """Dates as 'YYYY-MM-DD', timestamps as ISO text, decimals as plain numbers."""
@@ -39,3 +46,22 @@ def export_report(df: DataFrame, path: str, formats: tuple[str, ...] = ("json",
             raise ValueError(f"unsupported format {fmt}")
         written[fmt] = target
     return written
+
+
+def store_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a table at ``path``, replacing an earlier version, and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored(table: str) -> Callable[[Job], Job]:
+    """Let a job write its result as ``table`` in the shared folder and return the stored rows."""
+
+    def wrap(job: Job) -> Job:
+        @wraps(job)
+        def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+            return store_table(job(spark, tables_dir), f"{scratch_path(spark, job.__name__)}/{table}")
+
+        return run
+
+    return wrap
