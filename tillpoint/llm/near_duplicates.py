@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.llm.components import connected_components
+from tillpoint.llm.storage import durable
 from tillpoint.llm.textbytes import text_slices
 
 #: Distinct fingerprints from which a shard is cut again.
@@ -61,7 +62,8 @@ def _grouped(texts: DataFrame, shingle_words: int, radius: int, shard_limit: int
     if not 0 <= radius <= 2:
         raise ValueError("shards by two of four blocks find at most two differing bits")
     id_type = texts.schema["id"].dataType.simpleString()
-    prints = texts.mapInArrow(_fingerprints(shingle_words), f"id {id_type}, bits long")
+    # written once: several later steps read the fingerprints, none the texts
+    prints = durable(texts.mapInArrow(_fingerprints(shingle_words), f"id {id_type}, bits long"))
     distinct = prints.groupBy("bits").agg(F.min("id").alias("least_id"))
     roots = connected_components(_links(distinct.select("bits"), radius, shard_limit)).withColumnRenamed("node", "bits")
     groups = distinct.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
