@@ -101,13 +101,18 @@ def quality_rules(
 
 def line_fails(line: Column) -> Column:
     """Whether a line is punctuation, navigation or boilerplate rather than prose."""
-    size = F.length(line)
-    symbols = size - F.length(F.regexp_replace(line, r"[#*$%&|<>=_~^{}\\]+", ""))
-    shouts = size - F.length(F.regexp_replace(line, r"[!?]{2,}", ""))
-    punctuation = (10 * symbols > size) | (10 * shouts > size)
-    navigation = line.rlike(r"(?:^|\s)(?:[^|»›·•>]{1,30}\s[|»›·•>]\s){3}")
-    lower = F.lower(line)
-    boilerplate = F.lit(False)
-    for phrase in BOILERPLATE:
-        boilerplate = boilerplate | lower.contains(phrase)
-    return punctuation | navigation | ((size < 200) & boilerplate)
+    punctuation = F.length(line) - F.length(F.regexp_replace(line, r"[#*$%&|<>=_~^{}\\]+|[!?]{2,}", ""))
+    # the cheap tests come first, and the line is put in lower case once
+    separated = F.lit(False)
+    for mark in "|»›·•>":
+        separated = separated | line.contains(mark)
+    menu = separated & line.rlike(r"(?:^|\s)(?:[^|»›·•>]{1,30}\s[|»›·•>]\s){3}")
+
+    def framed(lower: Column) -> Column:
+        found = F.lit(False)
+        for phrase in BOILERPLATE:
+            found = found | lower.contains(phrase)
+        return found
+
+    boilerplate = (F.length(line) < 200) & F.exists(F.array(F.lower(line)), framed)
+    return (10 * punctuation > F.length(line)) | menu | boilerplate
