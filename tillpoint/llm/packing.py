@@ -11,6 +11,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -133,9 +134,15 @@ class WordTokenizer:
         return [self._known[w] for w in words]
 
 
+@lru_cache(maxsize=1)
+def _worker_tokenizer(definition: str) -> WordTokenizer:
+    """A worker process keeps the words it knows from one task to the next."""
+    return WordTokenizer(definition)
+
+
 def _tokenise_and_pack(tokenizer, length: int, end_id: int, open_sequences: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer.value)
+        words = _worker_tokenizer(tokenizer.value)
         task = TaskContext.get().partitionId()
         sequences = OpenSequences(length, open_sequences, task << 32)
         held: dict[int, list[tuple]] = {}
