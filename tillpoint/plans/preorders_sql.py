@@ -33,9 +33,11 @@ PREORDER_LINES = VALIDATED + "\nSELECT * FROM lines"
 PREORDER_REJECTS = VALIDATED + "\nSELECT order_id, member_id, reason FROM checked WHERE reason IS NOT NULL"
 
 ORDER_STATUS = VALIDATED + """
-SELECT o.order_id, coalesce((
+SELECT o.order_id, CASE WHEN EXISTS (
+    SELECT 1 FROM ev e WHERE e.action = 'order_status' AND e.order_id = o.order_id
+  ) THEN (
     SELECT e.argument FROM ev e WHERE e.action = 'order_status' AND e.order_id = o.order_id
-    ORDER BY e.event_time DESC, e.event_id DESC LIMIT 1), 'new') AS status
+    ORDER BY e.event_time DESC, e.event_id DESC LIMIT 1) ELSE 'new' END AS status
 FROM orders o
 """
 
