@@ -150,3 +150,54 @@ def approx_ticket_percentiles(
             F.col("q")[2].alias("p99"),
         )
     )
+
+
+def member_profiles(
+    members: DataFrame, receipts: DataFrame, lines: DataFrame, orders: DataFrame, feedback: DataFrame
+) -> DataFrame:
+    """Purchases, favourites, pre-orders and mean rating of every member.
+
+    Receipts belong to all members with their client id; an empty one matches
+    nobody. The favourite terminal and item are those of most receipts, the first in
+    text order on ties. Everything is reduced to one row per client or member before
+    it meets the members.
+    """
+    bought = receipts.filter(F.col("client_id") != "")
+
+    def favourite(counts: DataFrame, column: str, name: str) -> DataFrame:
+        most = F.min(F.struct((-F.col("count")).alias("fewer"), F.col(column).alias("value")))
+        return counts.groupBy("client_id").agg(most["value"].alias(name))
+
+    terminals = bought.groupBy("client_id", "terminal_id").agg(
+        F.count(F.lit(1)).alias("count"), F.sum("amount").alias("spent"), F.max("transaction_time").alias("latest")
+    )
+    totals = terminals.groupBy("client_id").agg(
+        F.sum("count").alias("receipts_count"), F.sum("spent").alias("total_spent"), F.max("latest").alias("last_receipt")
+    )
+    items = (
+        lines.select("receipt_id", "item_name")
+        .distinct()
+        .join(bought.select("receipt_id", "client_id"), "receipt_id")
+        .groupBy("client_id", "item_name")
+        .count()
+    )
+    ordered = orders.groupBy("member_id").agg(F.count(F.lit(1)).alias("preorders_count"))
+    rated = feedback.groupBy("member_id").agg(F.avg("rating").alias("avg_rating"))
+    return (
+        members.select("member_id", "client_id")
+        .join(totals, "client_id", "left")
+        .join(favourite(terminals, "terminal_id", "favourite_terminal"), "client_id", "left")
+        .join(favourite(items, "item_name", "favourite_item"), "client_id", "left")
+        .join(ordered, "member_id", "left")
+        .join(rated, "member_id", "left")
+        .select(
+            "member_id",
+            F.coalesce("receipts_count", F.lit(0)).cast("bigint").alias("receipts_count"),
+            F.coalesce("total_spent", F.lit(0)).cast("decimal(18,2)").alias("total_spent"),
+            "last_receipt",
+            "favourite_terminal",
+            "favourite_item",
+            F.coalesce("preorders_count", F.lit(0)).cast("bigint").alias("preorders_count"),
+            "avg_rating",
+        )
+    )

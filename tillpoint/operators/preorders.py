@@ -99,6 +99,40 @@ def order_status(orders: DataFrame, bot_events: DataFrame) -> DataFrame:
     ).drop("_last")
 
 
+def service_times(orders: DataFrame, bot_events: DataFrame) -> DataFrame:
+    """Mean minutes of preparation and of waiting for pickup, per terminal.
+
+    Preparation runs from an order's first 'accepted' event to the first 'ready'
+    after it, the wait from there to the first 'completed' after that. Orders that
+    miss a step count only in the columns before it.
+    """
+    events = actions(bot_events, "order_status").select("order_id", "argument", event_order().alias("at"))
+
+    def first(status: str, name: str, since: DataFrame | None = None) -> DataFrame:
+        found = events.filter(F.col("argument") == status)
+        if since is not None:
+            found = found.join(since.toDF("order_id", "since"), "order_id").filter("at > since")
+        return found.groupBy("order_id").agg(F.min("at").alias(name))
+
+    accepted = first("accepted", "accepted")
+    ready = first("ready", "ready", accepted)
+    completed = first("completed", "completed", ready)
+
+    def minutes(begin: str, end: str) -> Column:
+        return F.expr(f"cast(cast({end}.event_time - {begin}.event_time as interval second) as decimal(18,6))").cast("double") / 60
+
+    timed = orders.select("order_id", "terminal_id")
+    for step in (accepted, ready, completed):
+        timed = timed.join(step, "order_id", "left")
+    return timed.groupBy("terminal_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("ready").alias("ready_orders"),
+        F.count("completed").alias("completed_orders"),
+        F.avg(minutes("accepted", "ready")).alias("avg_prep_minutes"),
+        F.avg(minutes("ready", "completed")).alias("avg_pickup_minutes"),
+    )
+
+
 def active_shifts(bot_events: DataFrame, members: DataFrame) -> DataFrame:
     """Who is on shift where: the latest shift event per member decides.
 

@@ -9,6 +9,8 @@ ingested tables do; a scope filters both.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -131,6 +133,7 @@ def _per_receipt(
     factor = F.lit(str(cogs_factor)).cast("decimal(20,8)")
     return scoped.join(per_receipt, "receipt_id", "left").select(
         "receipt_id",
+        "terminal_id",
         _sale_date().alias("sale_date"),
         "amount",
         F.coalesce("items_qty", F.lit(0)).cast(MONEY).alias("items_qty"),
@@ -182,13 +185,16 @@ def sales_summary(
     opex = monthly_opex_by_day(sales_days(scoped), stores, scope.terminal_id).agg(
         F.coalesce(F.sum("monthly_opex"), F.lit(0)).cast(WIDE_MONEY).alias("opex_monthly")
     )
+    return headline.select("*", opex.scalar().alias("opex_monthly")).select(*_headline_figures())
+
+
+def _headline_figures() -> list[F.Column]:
+    """The reported figures from receipts, revenue, units, goods and monthly opex."""
     days = F.lit(OPEX_DAYS_PER_MONTH)
     # profit x 30 stays exact: 30 x (revenue - goods) - sum of monthly opex.
     profit_x30 = (F.col("revenue") - F.col("goods")) * days - F.col("opex_monthly")
     receipts_n = F.col("total_receipts")
-    return headline.select(
-        "*", opex.scalar().alias("opex_monthly")
-    ).select(
+    return [
         receipts_n.cast("bigint").alias("total_receipts"),
         F.col("revenue").cast("double").alias("total_revenue"),
         (profit_x30 / days).cast("double").alias("total_profit"),
@@ -207,7 +213,7 @@ def sales_summary(
         .otherwise(F.lit(0))
         .cast("double")
         .alias("avg_ticket"),
-    )
+    ]
 
 
 def daily_profit(
@@ -374,3 +380,117 @@ def cashier_shift_hours(receipts: DataFrame) -> DataFrame:
         .agg(first.alias("first_receipt"), last.alias("last_receipt"), F.count("*").alias("receipts_count"))
         .withColumn("shift_hours", F.expr("timestampdiff(MICROSECOND, first_receipt, last_receipt) / 3.6e9D"))
     )
+
+
+def in_report_period(receipts: DataFrame, days: int = 30) -> DataFrame:
+    """Receipts of the default dashboard period, both days included."""
+    period = report_period(receipts, days)
+    return receipts.filter(
+        _sale_date().between(period.select("start_date").scalar(), period.select("end_date").scalar())
+    )
+
+
+def _with_chain(per_terminal: DataFrame, keys: list[str]) -> DataFrame:
+    """Sums per terminal and ``keys``, and those of the whole chain (terminal null)."""
+    sums = [c for c in per_terminal.columns if c not in ("terminal_id", *keys)]
+    chain = per_terminal.groupBy(*keys).agg(*(F.sum(c).cast(per_terminal.schema[c].dataType).alias(c) for c in sums))
+    return per_terminal.unionByName(chain.withColumn("terminal_id", F.lit(None).cast("string")))
+
+
+def daily_scopes(receipts: DataFrame, lines: DataFrame, stores: DataFrame) -> DataFrame:
+    """Daily sums of the whole chain (terminal null) and of each terminal.
+
+    Opex is charged for each day on which the scope has receipts: a listed store
+    bears its own once it has started, the chain and unlisted terminals that of all
+    started stores.
+    """
+    per_terminal = (
+        _per_receipt(receipts, lines, ALL, 1.0)
+        .groupBy("terminal_id", "sale_date")
+        .agg(
+            F.count(F.lit(1)).alias("total_receipts"),
+            F.sum("amount").cast(WIDE_MONEY).alias("revenue"),
+            F.sum("items_qty").cast(WIDE_MONEY).alias("units"),
+            F.sum("goods").cast(WIDE_MONEY).alias("goods"),
+            F.sum("line_revenue").cast(WIDE_MONEY).alias("line_revenue"),
+        )
+    )
+    own = stores.select("terminal_id", F.col("monthly_opex").alias("own_opex"), "opex_from")
+    started = F.col("opex_from").isNull() | (F.col("opex_from") <= F.col("sale_date"))
+    opex = F.when(F.col("own_opex").isNull(), F.coalesce("monthly_opex", F.lit(0))).when(started, F.col("own_opex")).otherwise(F.lit(0))
+    return (
+        _with_chain(per_terminal, ["sale_date"])
+        .join(monthly_opex_by_day(sales_days(receipts), stores), "sale_date", "left")
+        .join(own, "terminal_id", "left")
+        .withColumn("opex_monthly", opex.cast(WIDE_MONEY))
+        .drop("monthly_opex", "own_opex", "opex_from")
+    )
+
+
+def dashboard_figures(daily: DataFrame) -> DataFrame:
+    """Headline figures of every scope from its daily sums.
+
+    The whole chain always has a row, of zeros if there are no receipts.
+    """
+    names = ("total_receipts", "revenue", "units", "goods", "opex_monthly")
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast(daily.schema[c].dataType).alias(c) for c in names]
+    chain = daily.filter(F.col("terminal_id").isNull()).agg(*sums).select(F.lit(None).cast("string").alias("terminal_id"), "*")
+    terminals = daily.filter(F.col("terminal_id").isNotNull()).groupBy("terminal_id").agg(*sums)
+    return chain.unionByName(terminals).select("terminal_id", *_headline_figures())
+
+
+def dashboard_days(daily: DataFrame) -> DataFrame:
+    """Revenue from lines and profit after opex of every scope and day."""
+    days = F.lit(OPEX_DAYS_PER_MONTH)
+    profit = ((F.col("line_revenue") - F.col("goods")) * days - F.col("opex_monthly")) / days
+    return daily.select("terminal_id", "sale_date", F.col("line_revenue").cast("double").alias("revenue"), profit.cast("double").alias("profit"))
+
+
+def dashboard_hours(receipts: DataFrame) -> DataFrame:
+    """Receipts and header revenue by hour of day, of every scope."""
+    hours = receipts.groupBy("terminal_id", F.hour("transaction_time").alias("hour"))
+    return _with_chain(hours.agg(F.count(F.lit(1)).alias("receipts_count"), F.sum("amount").alias("revenue")), ["hour"])
+
+
+def dashboard_loyalty(receipts: DataFrame) -> DataFrame:
+    """Receipts and revenue of identified and anonymous buyers, of every scope."""
+    kind = F.when(F.col("client_id").isNotNull(), F.lit("Loyalty")).otherwise(F.lit("Anonymous"))
+    kinds = receipts.groupBy("terminal_id", kind.alias("type"))
+    return _with_chain(kinds.agg(F.count(F.lit(1)).alias("receipts_count"), F.sum("amount").alias("total_revenue")), ["type"])
+
+
+def forecast_store_sales(receipts: DataFrame, first_day: dt.date, days: int = 30) -> DataFrame:
+    """Daily revenue of each terminal for ``days`` days from ``first_day``.
+
+    A terminal's level is its mean daily revenue over the last four weeks, or since
+    its first sale if that is later. The weekday's share comes from the last eight
+    weeks of the whole chain, where single days weigh little. Only receipts before
+    ``first_day`` count; every terminal with one gets a row per day.
+    """
+    start = F.lit(first_day.isoformat()).cast("date")
+    daily = (
+        receipts.filter(F.col("transaction_time") < start.cast("timestamp_ntz"))
+        .groupBy("terminal_id", _sale_date().alias("sale_date"))
+        .agg(F.sum("amount").cast("double").alias("revenue"))
+    )
+    recent = F.when(F.col("sale_date") >= F.date_sub(start, 28), F.col("revenue")).otherwise(F.lit(0.0))
+    levels = daily.groupBy("terminal_id").agg(
+        (F.sum(recent) / F.least(F.lit(28), F.datediff(start, F.min("sale_date")))).alias("level")
+    )
+    weekdays = (
+        daily.filter(F.col("sale_date") >= F.date_sub(start, 56))
+        .groupBy(F.weekday("sale_date").alias("weekday"))
+        .agg(F.sum("revenue").alias("revenue"))
+        .withColumn("share", F.expr("try_divide(revenue * 7, sum(revenue) over ())"))  # seven rows
+    )
+    dates = F.explode(F.sequence(start, F.date_add(start, days - 1)))
+    return (
+        levels.select("terminal_id", "level", dates.alias("sale_date"))
+        .withColumn("weekday", F.weekday("sale_date"))
+        .join(weekdays.select("weekday", "share"), "weekday", "left")
+        .select(
+            "terminal_id",
+            "sale_date",
+            F.greatest(F.lit(0.0), F.col("level") * F.coalesce("share", F.lit(1.0))).alias("predicted_revenue"),
+        )
+    )

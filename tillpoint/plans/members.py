@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.operators import feedback, loyalty, members, preorders
+from tillpoint.operators import customers, feedback, loyalty, members, preorders
 from tillpoint.plans.inputs import REPORT_AS_OF, receipts, receipts_and_lines
 from tillpoint.session import scratch_path
 from tillpoint.sources.sinks import store_table, stored
@@ -196,3 +196,11 @@ def cashier_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Guest ratings per cashier and terminal, with the number of low ones."""
     rated = feedback.record_feedback(Tables(spark, tables_dir).bot_events)
     return feedback.cashier_ratings(rated, receipts(spark, tables_dir))
+
+
+def member_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases, pre-orders and ratings of every member, for targeted offers."""
+    t = Tables(spark, tables_dir)
+    r, l = receipts_and_lines(spark, tables_dir)
+    orders = preorders.ingest_preorders(preorders.validate_preorders(t.preorder_payloads, t.guests, t.bot_events, t.menu_catalog))
+    return customers.member_profiles(_registered(spark, tables_dir), r, l, orders, feedback.record_feedback(t.bot_events))

@@ -129,3 +129,8 @@ def add_menu_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     added = store_table(added, f"{folder}/added")
     store_table(current.unionByName(added.drop("source_item_id")), f"{folder}/menu")
     return added
+
+
+def preorder_service_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each terminal prepares pre-orders and how long they wait."""
+    return preorders.service_times(_orders(spark, tables_dir), Tables(spark, tables_dir).bot_events)

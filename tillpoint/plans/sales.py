@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillpoint.operators import sales
 from tillpoint.operators.scope import Scope, scope_receipts as _scope_receipts
 from tillpoint.plans.inputs import receipts, receipts_and_lines
+from tillpoint.session import scratch_path
+from tillpoint.sources.sinks import store_table
 from tillpoint.sources.tables import Tables
 
 # Example report scope: one store terminal over one month.
@@ -89,3 +91,25 @@ def label_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cashier_shift_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measured shift length per cashier, terminal and day."""
     return sales.cashier_shift_hours(receipts(spark, tables_dir))
+
+
+def refresh_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures of the chain and each terminal for the default period.
+
+    Daily profit, hourly load and loyalty split of the same scopes are stored beside
+    them in the shared folder.
+    """
+    folder = scratch_path(spark, "refresh_dashboard")
+    r, l = receipts_and_lines(spark, tables_dir)
+    # the reports below share the period's receipts and daily sums
+    recent = store_table(sales.in_report_period(r), f"{folder}/receipts")
+    daily = store_table(sales.daily_scopes(recent, l, Tables(spark, tables_dir).store_terminals), f"{folder}/daily_sums")
+    store_table(sales.dashboard_days(daily), f"{folder}/daily_profit")
+    store_table(sales.dashboard_hours(recent), f"{folder}/hourly_load")
+    store_table(sales.dashboard_loyalty(recent), f"{folder}/loyalty_split")
+    return store_table(sales.dashboard_figures(daily), f"{folder}/summary")
+
+
+def forecast_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected daily revenue of every terminal in June 2026, from earlier sales."""
+    return sales.forecast_store_sales(receipts(spark, tables_dir), dt.date(2026, 6, 1))
