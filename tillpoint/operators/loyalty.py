@@ -396,7 +396,7 @@ def replay_members(
     visit count, so only receipts after it add visits on top of the migrated
     count; other members add all their receipts to the opening count. Visits
     beyond the starting count earn checkpoint perks at the member's (migrated)
-    level; referral gifts are added, accepted redemptions taken away. The
+    level, for one member of those that share a client; referral gifts are added, accepted redemptions taken away. The
     active terminal follows ``shifts``.
     """
     migrated = migrations.select(
@@ -432,7 +432,7 @@ def replay_members(
         .withColumn("last_visit", F.greatest(F.to_date("latest"), F.col("last_visit")))
     )
     grants = grant_rewards(
-        state.select("member_id", "new_visits"),
+        state.select("member_id", "new_visits").join(primary_members(members), "member_id", "left_semi"),
         state.select("member_id", "visits_count"),
         state.select("member_id", "loyalty_level"),
         perks,

@@ -391,21 +391,3 @@ def migrate_cards(bot_events: DataFrame, members: DataFrame) -> DataFrame:
         F.lit(True).alias("is_card_migrated"),
         F.col("m.event_time").alias("migrated_at"),
     )
-
-
-def apply_migrations(members: DataFrame, migrations: DataFrame) -> DataFrame:
-    """Members with migrated level, visit count and flag overwritten."""
-    m = migrations.select(
-        "member_id",
-        F.col("loyalty_level").alias("_level"),
-        F.col("visits_count").alias("_visits"),
-    )
-    return (
-        members.join(m, "member_id", "left")
-        .withColumn("loyalty_level", F.coalesce("_level", "loyalty_level"))
-        .withColumn("visits_count", F.coalesce("_visits", "visits_count"))
-        .withColumn(
-            "is_card_migrated", F.col("_level").isNotNull() | F.col("is_card_migrated")
-        )
-        .drop("_level", "_visits")
-    )

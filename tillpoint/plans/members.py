@@ -184,7 +184,7 @@ def member_state_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     guests = _guests(spark, tables_dir)
     credits = _referral_credits(spark, tables_dir)
     registered = members.members_table(_registered(spark, tables_dir), guests)
-    migrations = members.migrate_cards(t.bot_events, guests)
+    migrations = members.migrate_cards(t.bot_events, registered)  # newcomers migrate too
     redemptions = loyalty.redeem_rewards(t.bot_events, guests, credits)
     shifts = preorders.active_shifts(t.bot_events, registered)
     return loyalty.replay_members(
