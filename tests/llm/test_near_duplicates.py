@@ -70,5 +70,13 @@ def test_repeated_and_missing_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (1, "x y z"), (None, "a b c d"), (None, "lonely text here")], "doc_id long, text string")
     rows = nd.near_duplicate_groups(docs).collect()
     assert len(rows) == 5 and [r.component_id for r in rows if r.doc_id is not None] == [1, 1, 1]
-    assert sorted(str(r.doc_id) for r in nd.drop_near_duplicates(docs).collect()) == ["1", "None"]
+    left = sorted((str(r.doc_id), r.text) for r in nd.drop_near_duplicates(docs).collect())
+    assert left == [("1", "a b c d"), ("1", "x y z"), ("None", "lonely text here")]
     assert nd.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_texts_without_ids_stay(spark):
+    texts = ["red green blue", "one two three four", "red green blue", "quite another text", None, ""]
+    docs = spark.createDataFrame([(None, t) for t in texts] + [(5, "one two three four")], "doc_id long, text string")
+    left = [(r.doc_id, r.text or "") for r in nd.drop_near_duplicates(docs).collect()]
+    assert sorted(left, key=str) == sorted([(None, "red green blue"), (5, "one two three four"), (None, "quite another text"), (None, "")], key=str)

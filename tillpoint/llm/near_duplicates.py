@@ -43,22 +43,28 @@ def near_duplicate_groups(
     is no other). A text without words, or null, has the fingerprint zero. Rows that
     repeat an id each keep their own fingerprint. Other columns are ignored.
     """
-    return _grouped(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), shingle_words, radius, shard_limit).select(
+    prints, groups = _grouped(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), shingle_words, radius, shard_limit)
+    return prints.join(groups, "bits").select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Keep of each group the rows with its smallest id, with all their columns.
+    """Keep one row of each group, with all its columns.
 
-    Of rows that repeat that id, one stays.
+    It is the one with the smallest id, null ids last, and of several texts with that id
+    the one with the smallest hash. Ids may be missing or repeat: no group is lost.
     """
-    groups = near_duplicate_groups(docs, shingle_words, radius, id_column, text_column)
-    kept = groups.where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias("__kept")).distinct()
-    return docs.join(kept, docs[id_column].eqNullSafe(kept["__kept"]), "left_semi").dropDuplicates([id_column])
+    text, identity = F.coalesce(F.col(text_column), F.lit("")), F.col(id_column)
+    keyed = docs.withColumn("__key", F.concat_ws(":", F.md5(text), identity.cast("string")))
+    rank = F.struct(identity.isNull().alias("missing"), identity.alias("id"), F.col("__key").alias("key"))
+    _, groups = _grouped(keyed.select(rank.alias("id"), text.alias("text")), shingle_words, radius, SHARD_LIMIT)
+    kept = groups.select(F.col("component_id.key").alias("__key")).distinct()
+    return keyed.join(kept, "__key", "left_semi").dropDuplicates(["__key"]).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
-def _grouped(texts: DataFrame, shingle_words: int, radius: int, shard_limit: int) -> DataFrame:
+def _grouped(texts: DataFrame, shingle_words: int, radius: int, shard_limit: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint ``bits`` of every id, and the least id of every fingerprint's group."""
     if not 0 <= radius <= 2:
         raise ValueError("shards by two of four blocks find at most two differing bits")
     id_type = texts.schema["id"].dataType.simpleString()
@@ -68,7 +74,7 @@ def _grouped(texts: DataFrame, shingle_words: int, radius: int, shard_limit: int
     roots = connected_components(_links(distinct.select("bits"), radius, shard_limit)).withColumnRenamed("node", "bits")
     groups = distinct.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
     least = groups.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    return prints.join(groups.select("bits", "root").join(least, "root").select("bits", "component_id"), "bits")
+    return prints, groups.select("bits", "root").join(least, "root").select("bits", "component_id")
 
 
 def _fingerprints(shingle_words: int):
