@@ -45,3 +45,20 @@ def test_copies_keep_one_text(spark):
     rows = drop_repeated_chunks(docs).collect()
     assert len(rows) == 7 and sorted({len(r.text) for r in rows})[-1] == len(text)
     assert all(r.n_repeated == len(text) for r in rows)
+
+
+def test_passages_keep_a_whole_copy(spark):
+    """Parts of a passage that occur alone elsewhere neither take its copy nor lose their place."""
+    rng = random.Random(6)
+    words = lambda n: " ".join("".join(rng.choice("abcdefghiklmnoprstuv") for _ in range(rng.randint(2, 8))) for _ in range(n))
+    passage = words(100)
+    parts = [passage[i : i + 90] for i in range(0, len(passage) - 90, 15)]
+    texts = {i: f"{words(40)} {passage} {words(40)}" for i in range(3)} | {10 + i: f"{words(30)} {part} {words(30)}" for i, part in enumerate(parts)}
+    # unlike the passage, this text is made of short parts that occur in different texts
+    texts[99] = " ".join(part[:85] + words(1) for part in parts[::6])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r for r in drop_repeated_chunks(docs).collect()}
+    assert sum(got[i].text.count(passage[60:-60]) for i in range(3)) == 1
+    # overlapping passages at an edge may each keep a copy, a passage's length at most
+    assert sum(got[i].n_removed > len(passage) - 250 for i in range(3)) == 2
+    assert all(got[i].text == texts[i] and got[i].n_repeated == 0 for i in texts if i >= 10)

@@ -3,9 +3,10 @@
 A gear hash rolls over the bytes of each text. A chunk ends where that hash is
 the smallest within ``spacing`` bytes on either side, so cuts depend only on the
 bytes around them: an insertion moves no cut further away, and a passage is
-chunked alike wherever it stands. Chunks are compared by digest. Only the
-digests are shuffled, one per text, and counted before the shuffle, so a line
-that a third of all texts contain is no burden on a single task.
+chunked alike wherever it stands. What is compared are passages: neighbouring chunks
+that together reach a least length, so a few words that texts share by chance count
+for nothing. Only the passages' digests are shuffled, one per text, and counted before
+the shuffle, so a line that a third of all texts contain is no burden on a single task.
 """
 
 from __future__ import annotations
@@ -28,9 +29,10 @@ def drop_repeated_chunks(
 ) -> DataFrame:
     """Keep one occurrence of every passage that several texts, or one, repeat.
 
-    A run of neighbouring chunks that all occur elsewhere counts as a repeated
-    passage from ``min_bytes`` on; shorter coincidences stay. Of its chunks, those
-    stay that occur first in the text with the smallest key, a hash of id and text.
+    Neighbouring chunks count as a repeated passage if they recur together and have
+    ``min_bytes`` or more; shorter coincidences stay. Each passage stays whole where it
+    occurs first in the text with the smallest key, a hash of id and text, even if
+    it overlaps one that is kept elsewhere.
 
     Returns one row per input row: the id, ``n_bytes``, ``n_chunks``, ``n_repeated``
     (bytes in repeated passages, kept ones included), ``n_removed`` and ``text``,
@@ -41,7 +43,7 @@ def drop_repeated_chunks(
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")).withColumn(
         "text_key", F.xxhash64("id", "text")
     )
-    chunks = texts.select("text_key", "text").mapInArrow(_digests(spacing), "text_key long, digest long, again boolean")
+    chunks = texts.select("text_key", "text").mapInArrow(_digests(spacing, min_bytes), "text_key long, digest long, again boolean")
     repeated = (
         chunks.groupBy("digest")
         .agg(F.min("text_key").alias("keeper"), F.max("text_key").alias("other"), F.max("again").alias("again"))
@@ -86,7 +88,7 @@ def gear_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _chunks(data: np.ndarray, offsets: np.ndarray, spacing: int, powers: Powers):
-    """Start, end, text and digest of each chunk."""
+    """Start, end and text of each chunk, and the hashes of all substrings."""
     gear = gear_hashes(data, offsets)
     # least hash among the `spacing` bytes before, and among those after
     padded = np.concatenate([np.full(spacing, 0xFFFFFFFF, np.uint32), gear, np.full(spacing, 0xFFFFFFFF, np.uint32)])
@@ -107,18 +109,36 @@ def _chunks(data: np.ndarray, offsets: np.ndarray, spacing: int, powers: Powers)
     inside = (place - offsets[owner[place]] >= spacing + GEAR_BYTES) & (offsets[owner[place] + 1] - place >= spacing)
     starts = np.union1d(place[inside], offsets[:-1][sizes > 0])
     ends = np.append(starts[1:], len(data))
-    hashes = SubstringHashes(BYTE_VALUES[data], powers)
-    digests = mix(hashes.between(starts, ends) + (ends - starts).astype(np.uint64)).view(np.int64)
-    return starts, ends, owner[starts], digests
+    return starts, ends, owner[starts], SubstringHashes(BYTE_VALUES[data], powers)
 
 
-def _digests(spacing: int):
+def _passages(starts: np.ndarray, ends: np.ndarray, owner: np.ndarray, hashes: SubstringHashes, min_bytes: int):
+    """First and last chunk, and digest, of the shortest passages from and up to each chunk.
+
+    Those from each chunk alone could miss the end of a longer repeated run.
+    """
+    chunks = np.arange(len(starts))
+    last = np.searchsorted(ends, starts + min_bytes)
+    first = np.searchsorted(starts, ends - min_bytes, "right") - 1
+    pairs = np.concatenate([np.stack([chunks, np.maximum(last, chunks)]), np.stack([np.minimum(first, chunks), chunks])], axis=1)
+    pairs = pairs[:, (pairs[0] >= 0) & (pairs[1] < len(starts))]
+    pairs = pairs[:, owner[pairs[0]] == owner[pairs[1]]]
+    first, last = np.divmod(np.unique(pairs[0] * len(starts) + pairs[1]), len(starts))
+    begin, end = starts[first], ends[last]
+    return first, last, mix(hashes.between(begin, end) + (end - begin).astype(np.uint64)).view(np.int64)
+
+
+def _digests(spacing: int, min_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for rows, data, offsets in text_slices(batches, "text"):
             if not len(data):
                 continue
-            _, _, owner, digests = _chunks(data, offsets, spacing, powers)
+            starts, ends, owner, hashes = _chunks(data, offsets, spacing, powers)
+            first, _, digests = _passages(starts, ends, owner, hashes, min_bytes)
+            if not len(digests):
+                continue
+            owner = owner[first]
             order = np.lexsort((digests, owner))
             new = np.ones(len(order), bool)
             new[1:] = (np.diff(owner[order]) != 0) | (np.diff(digests[order]) != 0)
@@ -131,7 +151,7 @@ def _digests(spacing: int):
 
 
 def _listed(rows: pa.RecordBatch, name: str, owner: np.ndarray, digests: np.ndarray) -> np.ndarray:
-    """Whether each chunk's digest stands in its own text's list."""
+    """Whether each passage's digest stands in its own text's list."""
     lists = rows.column(rows.schema.get_field_index(name))
     counts = np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
     texts = np.repeat(np.arange(rows.num_rows), counts)
@@ -139,6 +159,12 @@ def _listed(rows: pa.RecordBatch, name: str, owner: np.ndarray, digests: np.ndar
     return np.isin(pair(owner, digests), pair(texts, np.asarray(lists.flatten()).astype(np.int64)))
 
 
+def _covered(first: np.ndarray, last: np.ndarray, chosen: np.ndarray, n: int) -> np.ndarray:
+    """Whether each of ``n`` chunks lies in a chosen passage."""
+    edges = np.bincount(first[chosen], minlength=n + 1) - np.bincount(last[chosen] + 1, minlength=n + 1)
+    return np.cumsum(edges[:n]) > 0
+
+
 def _removal(spacing: int, min_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
@@ -146,19 +172,15 @@ def _removal(spacing: int, min_bytes: int):
             n = rows.num_rows
             sums, left = np.zeros((3, n), np.int64), [""] * n
             if len(data):
-                starts, ends, owner, digests = _chunks(data, offsets, spacing, powers)
-                kept, dropped = (_listed(rows, x, owner, digests) for x in ("kept", "dropped"))
-                order = np.lexsort((starts, digests, owner))
+                starts, ends, owner, hashes = _chunks(data, offsets, spacing, powers)
+                first, last, digests = _passages(starts, ends, owner, hashes, min_bytes)
+                kept, dropped = (_listed(rows, x, owner[first], digests) for x in ("kept", "dropped"))
+                order = np.lexsort((first, digests, owner[first]))
                 later = np.zeros(len(order), bool)
-                later[order[1:]] = (np.diff(owner[order]) == 0) & (np.diff(digests[order]) == 0)
-                repeated = kept | dropped
-                # runs of neighbouring repeated chunks of one text
-                edge = np.ones(len(starts), bool)
-                edge[1:] = (owner[1:] != owner[:-1]) | (repeated[1:] != repeated[:-1])
-                run_of = np.cumsum(edge) - 1
-                long_enough = np.bincount(run_of, weights=ends - starts) >= min_bytes
-                repeated &= long_enough[run_of]
-                gone = repeated & (dropped | later)
+                later[order[1:]] = (np.diff(owner[first][order]) == 0) & (np.diff(digests[order]) == 0)
+                stays = _covered(first, last, kept & ~later, len(starts))
+                repeated = _covered(first, last, kept | dropped, len(starts))
+                gone = repeated & ~stays
                 for i, what in enumerate((np.ones(len(starts)), (ends - starts) * repeated, (ends - starts) * gone)):
                     sums[i] = np.bincount(owner, weights=what, minlength=n)
                 keep = np.repeat(~gone, ends - starts)
