@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 
-from tillpoint.llm.benchmark_overlap import benchmark_overlap
+from tillpoint.llm.benchmark_overlap import benchmark_overlap, drop_benchmark_passages
 
 
 def words_of(text):
@@ -45,3 +45,12 @@ def test_empty_tables(spark):
     bench = spark.createDataFrame([], "item_id long, text string")
     assert [r.contaminated for r in benchmark_overlap(docs, bench).collect()] == [False] * 3
     assert benchmark_overlap(docs.limit(0), docs.toDF("item_id", "text")).count() == 0
+
+
+def test_items_without_id_are_searched(spark):
+    passage = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, f"so {passage} it is"), (2, "nothing of that"), (3, "short one")], "doc_id long, text string")
+    bench = spark.createDataFrame([(None, passage), (4, "short one"), (None, None)], "item_id long, text string")
+    rows = {r.doc_id: r for r in benchmark_overlap(docs, bench).collect()}
+    assert [(rows[i].n_hit, rows[i].contaminated, rows[i]["items"]) for i in (1, 2, 3)] == [(12, True, []), (0, False, []), (2, True, ["4"])]
+    assert [r.doc_id for r in drop_benchmark_passages(docs, bench).collect()] == [2]

@@ -49,8 +49,9 @@ def benchmark_overlap(
     ``n_items`` (items with a passage in the text), ``items_sha256`` (of their ids,
     sorted as strings, comma-joined), ``contaminated``, ``longest_match`` (words of
     the longest stretch hit) and ``items``. Null texts have no words; items without
-    words match nothing; items with the same id count once. Other columns are
-    ignored.
+    words match nothing; items with the same id count once. An item without an id is
+    searched like any other, but not listed or counted in ``n_items``. Other columns
+    are ignored.
     """
     blocks = _blocks(benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(item_text_column).alias("text")), window, block_bytes)
     id_type = docs.schema[id_column].dataType.simpleString()
@@ -80,7 +81,7 @@ def drop_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
 class Block:
     """Hashes of the passages of some items, by number of words, with their items."""
 
-    def __init__(self, items: list[str], texts: list[str], window: int) -> None:
+    def __init__(self, items: list[str | None], texts: list[str], window: int) -> None:
         data, offsets = _joined(texts)
         words, counts = word_hashes(data, offsets, Powers())
         hashes, begin = SubstringHashes(words, Powers()), np.cumsum(counts) - counts
@@ -123,14 +124,14 @@ class Block:
 
     def found_items(self, size: int, keys: np.ndarray) -> set[str]:
         _, first, owners = self.passages[size]
-        return {self.items[o] for k in np.unique(keys) for o in owners[first[k] : first[k + 1]]}
+        return {self.items[o] for k in np.unique(keys) for o in owners[first[k] : first[k + 1]]} - {None}
 
 
 def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> list[Block]:
     """The benchmark in blocks of about ``block_bytes``, each fetched by itself."""
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = -(-total // block_bytes) or 1
-    numbered = benchmark.where("text is not null and item is not null").withColumn("block", F.pmod(F.xxhash64("item", "text"), F.lit(n)))
+    numbered = benchmark.where("text is not null").withColumn("block", F.pmod(F.xxhash64("item", "text"), F.lit(n)))
     out = []
     for i in range(n):
         rows = numbered.where(F.col("block") == i).select("item", "text").distinct().collect()
