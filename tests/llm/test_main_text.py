@@ -23,6 +23,23 @@ def test_only_the_article():
     assert main_text("plain text", WEIGHTS) == "plain text"
 
 
+def test_names_of_wrappers_hide_no_article():
+    want = "A & B\n\nFirst bold text here.\n\nSecond one\n\n<last> words"
+    menu = "<nav><a href='/x'>x</a></nav>"
+    for start, end in (
+        ("<article class='post comments-open'>", "</article>"),
+        ("<main class='widget'>", "</main>"),
+        ("<div class='has-sidebar'>", "</div>"),
+        ("<div class='widget'>", "</div>"),
+        ("<form id=page>", "</form>"),
+        ("<article><ul><li class='share'>Tell a friend</ul>", "</article>"),
+        ("<article><ul><li class='share'>Tell a friend<li></ul>", "</article>"),
+    ):
+        assert main_text(f"<body>{menu}{start}{BODY}{end}<footer>us</footer></body>", WEIGHTS) == want, start
+    replies = "<div class='comments'>" + "<p>I liked it a lot, thank you so much</p>" * 9 + "</div>"
+    assert main_text(f"<body><div>{BODY}</div>{replies}</body>", WEIGHTS) == want
+
+
 def test_every_page_has_a_row(spark):
     rows = [(1, "u", f"<body><nav>a b</nav><article>{BODY}</article>", "t"), (2, None, None, "t"), (2, None, "", "t"), (3, "v", "<p>" + "long text " * 30000, None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")

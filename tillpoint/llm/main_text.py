@@ -3,7 +3,8 @@
 A page is read as a sequence in which words score above zero and tags below, with
 weights learned from pages whose markup names the article. One linear scan finds
 the contiguous region with the highest sum. Menus, notices, adverts, forms, scripts
-and comments never count as content, wherever they stand.
+and comments never count as content, wherever they stand. But a form or a wrapper with
+such a name that holds most of the page's words is left to the scan.
 """
 
 from __future__ import annotations
@@ -35,13 +36,18 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
 
 #: Elements that never hold content.
 _ASIDES = {"nav", "aside", "footer", "form", "head", "button", "select", "dialog", "menu", "object", "canvas", "audio", "video"}
-#: Words in class, id or role that mark such elements.
+#: Words of classes, ids and roles that mark such elements, if all words of the name do.
 _ASIDE_WORDS = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "login", "menu", "modal", "nav",
     "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo", "recommended", "related", "replies",
     "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }  # fmt: off
+#: Words that may stand beside them, as in ``comments-area``; ``has-sidebar`` names another element.
+_PLACE_WORDS = {
+    "area", "bar", "block", "bottom", "box", "buttons", "container", "form", "icons", "inner", "left", "links", "list",
+    "main", "posts", "primary", "right", "secondary", "section", "site", "top", "wrapper",
+}  # fmt: off
 _BLOCKS = {
     "address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset",
     "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "ol", "p", "pre",
@@ -49,6 +55,21 @@ _BLOCKS = {
 } | _ASIDES  # fmt: off
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _ARTICLES = {"article", "main"}
+#: Names of readers' comments, which may well be longer than the article.
+_REPLIES = {"comment", "comments", "disqus", "replies"}
+#: Open elements that end where another one begins.
+_ENDED_BY = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
+    "tr": {"td", "th", "tr"}, **dict.fromkeys(("thead", "tbody", "tfoot"), {"td", "th", "tr", "thead", "tbody", "tfoot"}),
+}  # fmt: off
+
+
+class Element:
+    """An open element, and the parts it holds if it is an aside."""
+
+    def __init__(self, name: str, marks: set[str], start: int) -> None:
+        self.name, self.marks, self.start, self.end = name, marks, start, -1
+        self.around_article = False
 
 
 class Page:
@@ -57,49 +78,120 @@ class Page:
     def __init__(self, source: str) -> None:
         self.parts: list[tuple[str, str, int]] = []  # text, tag name, block
         self.articles: list[tuple[int, int]] = []
-        block, skipped, depth = 0, "", 0
+        self._open: list[Element] = []
+        self._asides: list[Element] = []
+        self._block = 0
         open_articles: list[int] = []
         for token in _TOKEN.finditer(source):
             raw, (_, closing, name, attributes) = token[0], token.groups()
             if name is None:
-                if token[1] or raw[0] == "<" and raw != "<":
-                    continue
-                if not skipped:
-                    self.parts.append((raw, "", block))
+                if not (token[1] or raw[0] == "<" and raw != "<"):
+                    self.parts.append((raw, "", self._block))
                 continue
             name = name.lower()
-            if skipped:
-                if name == skipped:
-                    depth += -1 if closing else 1
-                # an element left open ends with the body, or where the first article begins
-                ends = name == "body" or name in _ARTICLES and not (closing or open_articles or self.articles)
-                if depth and not ends:
-                    continue
-                skipped = ""
-                block += 1
-                if not ends:
-                    continue
-            if not closing and name not in _EMPTY and self._aside(name, attributes, bool(open_articles)):
-                skipped, depth = name, 1
-                continue
+            if not closing and name not in _EMPTY:
+                self._end_before(name)
+                if name in _ARTICLES and not (open_articles or self.articles):
+                    # an aside around the first article was left open, or is none
+                    for element in self._open:
+                        if element.marks and element.end < 0:
+                            element.end, element.around_article = len(self.parts), True
+                marks = self._marks(name, attributes, bool(open_articles))
+                self._open.append(Element(name, marks, len(self.parts)))
+                if marks:
+                    self._asides.append(self._open[-1])
             if name in _BLOCKS:
-                block += 1
-            self.parts.append((" " if name == "br" else "", name, block))
+                self._block += 1
+            self.parts.append((" " if name == "br" else "", name, self._block))
+            if closing:
+                self._close(name)
             if name in _ARTICLES:
                 if not closing:
                     open_articles.append(len(self.parts))
                 elif open_articles:
                     self.articles.append((open_articles.pop(), len(self.parts)))
         self.articles += [(start, len(self.parts)) for start in open_articles]
+        self._end(0)
+        self._leave_out_asides()
+
+    def _end(self, depth: int) -> None:
+        """End the open elements from ``depth`` on."""
+        for element in self._open[depth:]:
+            if element.marks:
+                self._block += 1
+                if element.end < 0:
+                    element.end = len(self.parts)
+        del self._open[depth:]
+
+    def _close(self, name: str) -> None:
+        """End the last open element of that name and all inside; an inline one ends no block."""
+        for depth in range(len(self._open) - 1, -1, -1):
+            inner = self._open[depth].name
+            if inner == name:
+                return self._end(depth)
+            if name not in _BLOCKS and inner in _BLOCKS:
+                return None
+        return None
+
+    def _end_before(self, name: str) -> None:
+        """End the elements without end tag that cannot hold an element ``name``."""
+        ended = _ENDED_BY.get(name, set()) | ({"p"} if name in _BLOCKS else set())
+        while ended:
+            depth = len(self._open) - 1
+            while depth >= 0 and self._open[depth].name not in _BLOCKS:
+                depth -= 1
+            if depth < 0 or self._open[depth].name not in ended:
+                return
+            self._end(depth)
 
     @staticmethod
-    def _aside(name: str, attributes: str, in_article: bool) -> bool:
+    def _marks(name: str, attributes: str, in_article: bool) -> set[str]:
+        """What makes an element an aside: its own name, or those it was given."""
+        if name in _ARTICLES:
+            return set()
         if name in _ASIDES or name == "header" and not in_article:
-            return True
+            return {f"<{name}>"}
         if not attributes or name in ("html", "body"):
-            return False
-        words = {w for m in _HINTS.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-        return bool(words & _ASIDE_WORDS) or bool(_HIDDEN.search(attributes))
+            return set()
+        if _HIDDEN.search(attributes):
+            return {"<hidden>"}
+        found: set[str] = set()
+        for hint in _HINTS.finditer(attributes):
+            for given in (hint[1] or hint[2] or hint[3] or "").lower().split():
+                words = {w for w in re.split(r"[^a-z]+", given) if w}
+                if words <= _ASIDE_WORDS | _PLACE_WORDS:
+                    found |= words & _ASIDE_WORDS
+        return found
+
+    def _leave_out_asides(self) -> None:
+        """Drop the parts of asides, but not of large wrappers."""
+        if not self._asides:
+            return
+        hidden = bytearray(len(self.parts))
+
+        def hide(element: Element) -> None:
+            hidden[element.start : element.end] = b"\1" * (element.end - element.start)
+
+        wrappers = []
+        for element in self._asides:
+            if element.marks != {"<form>"} and any(m[0] == "<" for m in element.marks):
+                hide(element)
+            else:
+                wrappers.append(element)
+        if wrappers:
+            words = [0]
+            for (text, name, _), out in zip(self.parts, hidden, strict=True):
+                words.append(words[-1] + (0 if out or name else len(text.split())))
+            for element in wrappers:
+                large = 2 * (words[element.end] - words[element.start]) > words[-1]
+                titled = any(name == "h1" for _, name, _ in self.parts[element.start : element.end]) if large and element.marks & _REPLIES else True
+                if not (large and titled and (element.around_article or not self.articles)):
+                    hide(element)
+        places = [0]
+        for out in hidden:
+            places.append(places[-1] + (not out))
+        self.parts = [part for part, out in zip(self.parts, hidden, strict=True) if not out]
+        self.articles = [(places[a], places[b]) for a, b in self.articles if places[a] < places[b]]
 
     def text(self, start: int, end: int) -> str:
         """Blocks from ``start`` to ``end``, with single spaces inside."""
