@@ -57,3 +57,16 @@ def test_looser_formats_and_redaction(spark):
     assert clean[300].text == "call [PHONE] now" and clean[301].text == "write [EMAIL]" and clean[302].text is None
     assert all(clean[i].text == texts[i] for i in [*range(150, 300), 303])
     assert redact_personal_data(docs.limit(0)).count() == find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_national_numbers_among_dates_and_orders(spark):
+    rng = random.Random(5)
+    number = lambda n: "".join(rng.choice("123456789") for _ in range(n))
+    people = [f"my phone is +{rng.choice(('49', '33', '44'))} {number(2)} {number(rng.choice((6, 7)))} or write to me{i}@mail.example.com" for i in range(150)]
+    other = [f"on 2024-0{number(1)}-1{number(1)} or 1{number(1)}.0{number(1)}.2023 came order {number(8)} paid by {number(4)} {number(4)} {number(4)} {number(3)}" for _ in range(150)]
+    found = ["call 030 1234567 now", "mobile 06 12 34 56 78", "write jo at mail dot example dot com"]
+    texts = [*people, *other, *found]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in find_personal_data(docs).collect()}
+    assert [rows[300 + i].spans for i in range(3)] == ["phone:5:16", "phone:7:21", "email:6:36"]
+    assert sum(rows[i].n_added for i in range(300)) == 0

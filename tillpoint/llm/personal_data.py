@@ -3,8 +3,10 @@
 Spans in the plain formats of e-mail addresses, IPv4 addresses, card and phone
 numbers always count. Further generators propose spans in looser formats; boosted
 trees judge them by format and context, and a calibrated threshold selects them. The
-trees are fitted on the corpus itself: its plain spans against its other tokens with
-digits. Everything on the texts runs as built-in expressions.
+trees are fitted on the corpus itself: its plain spans, phone numbers also as they are
+written within their country, against its other numbers, such as dates, order numbers
+and spans that fail a plain format's test. Everything on the texts runs as built-in
+expressions.
 """
 
 from __future__ import annotations
@@ -57,11 +59,29 @@ PLAIN = (
     Format("card", r"[0-9](?:[ -]?[0-9])++", "[0-9]", _card),
     Format("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", lambda v: F.length(_digits(v)).between(9, 15)),
 )
+_AT = r"(?: ?[(\[{](?:at|AT)[)\]}] ?)"
+_DOT = r"(?: ?[(\[{](?:dot|DOT)[)\]}] ?)"
+_SPOKEN_AT, _SPOKEN_DOT = " (?:at|AT) ", " (?:dot|DOT) "
+_HOST = "[A-Za-z0-9-]++"
+_WIDE = r"(?:[./_]| {2}| - )"
+#: Digits with up to two separators between them.
+_NUMBER = r"\(?[0-9](?:[ ()./-]{0,2}[0-9])++"
+
+
+def _national(value: Column) -> Column:
+    return F.length(_digits(value)).between(7, 12) & ~value.rlike(r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]")
+
+
 #: Generators of looser spans, none of which overlaps a plain one.
 LOOSE = (
-    Format("email", rf"(?<!{_LOCAL}){_LOCAL}++ ?[(\[](?:at|AT)[)\]] ?[A-Za-z0-9-]++(?: ?(?:\.|[(\[](?:dot|DOT)[)\]]) ?[A-Za-z0-9-]++)++", r"[(\[](?:at|AT)[)\]]", _always),
-    Format("card", r"(?<![0-9./])[0-9]{4}(?:[./][0-9]{4}){3}(?![./]?[0-9])", "[0-9]{4}[./][0-9]{4}", _card),
-    Format("phone", r"(?<![0-9+][ ().-]{0,3})\(?[0-9]{3}\)?[ .-]{1,2}[0-9]{3}[ .-][0-9]{4}(?![ .-]?[0-9])", r"[0-9]{3}[ .-][0-9]{4}", _always),
+    Format(
+        "email",
+        rf"(?<!{_LOCAL}){_LOCAL}++(?:{_AT}{_HOST}(?:(?:\.|{_DOT}|{_SPOKEN_DOT}){_HOST})++|{_SPOKEN_AT}{_HOST}(?:{_SPOKEN_DOT}{_HOST})++)",
+        rf"{_AT}|{_SPOKEN_DOT}",
+        _always,
+    ),
+    Format("card", rf"(?<![0-9./_])[0-9]{{4}}(?:(?:{_WIDE}[0-9]{{4}}){{3}}|{_WIDE}[0-9]{{6}}{_WIDE}[0-9]{{5}})(?![./_]?[0-9])", rf"[0-9]{{4}}{_WIDE}[0-9]{{4}}", _card),
+    Format("phone", rf"(?<![0-9+][ ()./-]{{0,2}})(?<![A-Za-z_%@.-]){_NUMBER}(?![A-Za-z_%+@]|[.-][A-Za-z])", "[0-9][0-9 ()./-]{5}", _national),
 )
 
 
@@ -180,9 +200,15 @@ def _written(spans: dict[str, Column]) -> Column:
     return F.array_join(F.concat(*map(written, KINDS)), ",")
 
 
+#: Words near which a number is likely to be somebody's.
+_CUES = "phone|tel|call|fax|mobil|card|visa|mail|contact"
+_YEAR = "(?:19|20)[0-9]{2}"
+_DATES = rf"^(?:{_YEAR}([./-])[0-9]{{1,2}}\1[0-9]{{1,2}}|[0-9]{{1,2}}([./-])[0-9]{{1,2}}\2(?:{_YEAR}|[0-9]{{2}})|{_YEAR}[ /-]{{1,2}}{_YEAR})(?![0-9])"
+
+
 def _features(value: Column, before: Column) -> dict[str, Column]:
     """Format and context of a span, written as its plain format would be."""
-    value = F.regexp_replace(F.regexp_replace(value, r" ?[(\[](?:at|AT)[)\]] ?", "@"), r" ?[(\[](?:dot|DOT)[)\]] ?", ".")
+    value = F.regexp_replace(F.regexp_replace(value, f"{_AT}|{_SPOKEN_AT}", "@"), f"{_DOT}|{_SPOKEN_DOT}", ".")
     digits = F.length(_digits(value))
     count = lambda pattern: F.length(value) - F.length(F.regexp_replace(value, pattern, ""))
     near = F.lower(F.right(before, F.lit(24)))
@@ -194,8 +220,10 @@ def _features(value: Column, before: Column) -> dict[str, Column]:
         "ats": count("@"),
         "others": count(r"[^A-Za-z0-9 ().@-]"),
         "glued": near.rlike(r"[^ \t-\r]$"),
-        "named": near.rlike("phone|tel|call|fax|mobil|card|visa|mail|contact"),
+        "named": near.rlike(_CUES),
         "numbered": near.rlike("order|invoice|version|isbn|page|no\\.|#|id:? *$"),
+        "area_code": value.rlike(r"^(?:0|\([0-9]+\))"),
+        "dated": value.rlike(_DATES),
     }
     return {name: column.cast("int").cast("double") for name, column in features.items()}
 
@@ -203,8 +231,9 @@ def _features(value: Column, before: Column) -> dict[str, Column]:
 def fit_trees(texts: DataFrame):
     """A test of (span, text before it) by boosted trees, or None without examples.
 
-    The threshold is the highest score of an example, held out, that is no personal
-    data, and at least even odds.
+    At most one in a hundred of the held-out numbers that are no personal data score
+    above the threshold, which is at least even odds. Numbers near a word such as
+    "phone" are no such examples, as they may well be personal.
     """
     with_digits = texts.where(F.col("text").rlike("[0-9]")).select("text")
     chosen = with_digits.orderBy(F.xxhash64("text")).limit(MAX_EXAMPLES)
@@ -212,11 +241,18 @@ def fit_trees(texts: DataFrame):
     for form in PLAIN:
         spans = _places(F.split("text", form.pattern), F.regexp_extract_all("text", F.lit(form.pattern), 0))
         parts.append(chosen.select(F.explode(_valid_spans(form, None, spans)).alias("s"), F.lit(1.0).alias("label")))
-    rest = F.col("text")
+    local = F.regexp_replace(F.regexp_replace("s.value", r"^\+1[ .-]*", ""), r"^\+(?:7|[2-9][0-9])[ .-]*(?:\(0\) ?)?", "0")
+    parts.append(parts[-1].select(F.struct(F.col("s.start").alias("start"), local.alias("value"), F.col("s.before").alias("before")).alias("s"), "label"))
+    rest = chosen
     for form in PLAIN:
-        rest = F.regexp_replace(rest, form.pattern, " ")
-    other = r"(?<![^ \t-\r])[^0-9 \t-\r]*+[0-9][^ \t-\r]*+"  # a word with a digit
-    parts.append(chosen.select(rest.alias("text")).select(F.explode(_places(F.split("text", other), F.regexp_extract_all("text", F.lit(other), 0))).alias("s"), F.lit(0.0).alias("label")))
+        found = rest.select("text", F.regexp_extract_all("text", F.lit(form.pattern), 0).alias("found"))
+        without = lambda gap, value: F.concat(gap, F.when(value.isNull(), "").when(form.valid(value), " ").otherwise(value))
+        rest = found.select(F.array_join(F.zip_with(F.split("text", form.pattern), "found", without), "").alias("text"))
+    word = r"(?<![^ \t-\r])[^0-9 \t-\r]*+[0-9][^ \t-\r]*+"  # with a digit
+    for pattern in (word, rf"\+?{_NUMBER}"):
+        spans = _places(F.split("text", pattern), F.regexp_extract_all("text", F.lit(pattern), 0))
+        others = rest.select(F.explode(spans).alias("s"), F.lit(0.0).alias("label"))
+        parts.append(others.where(~F.lower(F.right("s.before", F.lit(24))).rlike(_CUES)))
     examples = parts[0]
     for part in parts[1:]:
         examples = examples.union(part)
@@ -233,7 +269,7 @@ def fit_trees(texts: DataFrame):
         def score(inputs: list[Column]) -> Column:
             return sum((_tree(node, inputs) * weight for weight, node in trees), F.lit(0.0))
 
-        limit = examples.where("held and label = 0").agg(F.max(score([F.col(n) for n in features]))).first()[0]
+        limit = examples.where("held and label = 0").agg(F.percentile(score([F.col(n) for n in features]), F.lit(0.99))).first()[0]
     finally:
         examples.unpersist()
     threshold = max(0.0, limit or 0.0)
