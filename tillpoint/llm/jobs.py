@@ -20,7 +20,9 @@ from tillpoint.llm import (
     packing,
     personal_data,
     quality_rules,
+    ranked_search,
     repeated_spans,
+    similar_sets,
     url_filter,
 )
 
@@ -100,3 +102,13 @@ def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training sequences of 2048 tokens from all documents."""
     return packing.pack_sequences(_table(spark, tables_dir, "documents"), tokenizer_path(), 2048)
+
+
+def similar_text_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of texts that share most of their four-word shingles, for every document."""
+    return similar_sets.similar_text_groups(_table(spark, tables_dir, "documents"))
+
+
+def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return ranked_search.search_texts(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
