@@ -6,10 +6,12 @@ texts with at most d such shingles agree in at least one of d + 1 parts. Similar
 have similar sizes: within a band of sizes d has a fixed bound, and so has the number of
 parts. Texts that share a part meet in a bucket.
 
-Only groups are wanted, so most pairs need no look. First each text is compared with the
-least one it meets; buckets whose texts then belong to one group are done. In the others,
-texts of different groups are compared by sketches of one bit per hash class, whose Hamming
-distance never exceeds the number of differing shingles, and what is left by their shingles.
+Pairs are judged by sketches of one bit per hash class, whose Hamming distance never exceeds
+the number of differing shingles, and what passes by the shingles themselves. Only groups are
+wanted, so most pairs need no look: first each text is compared with the one that it meets most
+often as the least of a bucket. Buckets whose texts then belong to one group are done. In the
+others, each text is compared with the closest one of another group, and at last with all that
+are still of other groups.
 A crowded bucket is dealt to blocks, and each two of them meet in a task of their own. No link
 is lost on the way.
 """
@@ -34,6 +36,8 @@ BLOCK_TEXTS = 4000
 #: 64-bit words of the sketch by which two texts are compared, and how many are read first.
 SKETCH_WORDS = 32
 FIRST_WORDS = 4
+#: Keys of compared texts up to which they are sent to all workers rather than shuffled.
+SENT_KEYS = 1_000_000
 
 _SOLID = np.ones(256, bool)
 _SOLID[[9, 10, 11, 12, 13, 32]] = False
@@ -62,23 +66,31 @@ def similar_text_groups(
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumn("text_key", F.xxhash64("id", "text"))
     id_type = docs.schema[id_column].dataType.simpleString()
     sets = _written(
-        texts.mapInArrow(_describe(shingle_words, percent), f"id {id_type}, text_key long, set_key long, n_shingles long, parts array<long>"), "sets"
+        texts.mapInArrow(_describe(shingle_words, percent), f"id {id_type}, text_key long, set_key long, n long, sketch binary, parts array<long>"), "sets"
     )
     met = _written(_shared(sets.select(F.explode("parts").alias("part"), "set_key")), "shared-parts")
-    full = _written(_shingles_of(texts, sets, met, shingle_words), "shingles")
-    pivots = met.where("set_key <> pivot").groupBy(F.col("set_key").alias("a")).agg(F.min("pivot").alias("b"))
-    links = durable(_verified(pivots, full, percent))
+    known = _written(_known_sets(sets, met), "known-sets")
+    compare = lambda pairs: _similar(pairs, known, texts, shingle_words, percent)
+    links = compare(_likely_pairs(met, known, percent))
     roots = connected_components(links)
-    more = _verified(_unsettled_pairs(met, full, roots, percent, block_texts), full, percent)
-    roots = connected_components(links.union(more)).withColumnRenamed("node", "set_key")
-    least = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("least_id"))
+    for nearest in (True, False):
+        more = compare(_unsettled_pairs(met, known, roots, percent, block_texts, nearest))
+        if not more.isEmpty():
+            links = links.union(more)
+            roots = connected_components(links)
+    roots = roots.withColumnRenamed("node", "set_key")
+    least = sets.where("n > 0").groupBy("set_key").agg(F.min("id").alias("least_id"))
     rooted = least.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     groups = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
     members = durable(rooted.select("set_key", "root").join(groups, "root").select("set_key", "component_id"))
     return (
-        sets.drop("parts")
+        sets.select("id", "set_key", "n")
         .join(members, "set_key", "left")
-        .select(F.col("id").alias(id_column), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+        .select(
+            F.col("id").alias(id_column),
+            F.col("n").alias("n_shingles"),
+            F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
+        )
     )
 
 
@@ -172,8 +184,17 @@ def _set_keys(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.where(counts > 0, mix(sums[ends] - sums[ends - counts] + counts.astype(np.uint64)), np.uint64(0)).view(np.int64)
 
 
+def bit_sketches(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One row of bits per set, each of which its shingles of one hash class flip in turn."""
+    sketches = np.zeros((len(counts), SKETCH_WORDS), np.uint64)
+    bit = hashes % np.uint64(64 * SKETCH_WORDS)
+    word = np.repeat(np.arange(len(counts)) * SKETCH_WORDS, counts) + (bit >> np.uint64(6)).astype(np.int64)
+    np.bitwise_xor.at(sketches.reshape(-1), word, np.uint64(1) << (bit & np.uint64(63)))
+    return sketches
+
+
 def _describe(size: int, percent: int):
-    """Each text's set; a set's parts are listed once per task, whatever the copies."""
+    """Each text's set. Its sketch and parts are given once per task, whatever the copies."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, seen = Powers(), set()
@@ -186,9 +207,11 @@ def _describe(size: int, percent: int):
                     seen.add(key)
                     new[i] = True
             owners, parts = part_keys(hashes[np.repeat(new, counts)], np.where(new, counts, 0), percent)
+            sketches = [s.tobytes() if fresh else None for s, fresh in zip(bit_sketches(hashes, counts), new.tolist(), strict=True)]
+            names = [rows.column(rows.schema.get_field_index(n)) for n in ("id", "text_key")]
             yield pa.record_batch(
-                [*(rows.column(rows.schema.get_field_index(n)) for n in ("id", "text_key")), pa.array(keys), pa.array(counts), _lists(owners, parts, len(keys))],
-                names=["id", "text_key", "set_key", "n_shingles", "parts"],
+                [*names, pa.array(keys), pa.array(counts), pa.array(sketches, pa.binary()), _lists(owners, parts, len(keys))],
+                names=["id", "text_key", "set_key", "n", "sketch", "parts"],
             )
 
     return run
@@ -231,41 +254,76 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_part, last_set, pivot = part[-1], own[-1], int(pivots[group[-1]])
 
 
-def _shingles_of(texts: DataFrame, sets: DataFrame, met: DataFrame, size: int) -> DataFrame:
-    """All shingles of the sets that met another, and their sketches."""
-    chosen = sets.join(met.select("set_key").distinct(), "set_key", "left_semi").groupBy("set_key").agg(F.min("text_key").alias("text_key"))
-    chosen = _written(chosen.select("text_key"), "compared-texts")  # a stored table's size is known when the join is planned
-    found = texts.join(chosen, "text_key", "left_semi").select("text").mapInArrow(_sketch(size), "set_key long, shingles array<long>, sketch binary")
-    return found.dropDuplicates(["set_key"])  # rows may repeat verbatim
+def _known_sets(sets: DataFrame, met: DataFrame) -> DataFrame:
+    """Size, sketch and one text of every set that met another, if possible a text that no other row repeats."""
+    alive = sets.select("set_key", "text_key", "n", "sketch").join(met.select("set_key").distinct(), "set_key", "left_semi")
+    texts = alive.groupBy("set_key", "text_key").agg(F.count("*").alias("copies"), F.max("n").alias("n"), F.max("sketch").alias("sketch"))
+    least = texts.groupBy("set_key").agg(F.min(F.struct("copies", "text_key")).alias("text"), F.max("n").alias("n"), F.max("sketch").alias("sketch"))
+    return least.select("set_key", "text.*", "n", "sketch")
+
 
+def _likely_pairs(met: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Each set with the one that is the least of most of its buckets, if their sketches are close."""
+    counted = met.where("set_key <> pivot").groupBy("set_key", "pivot").count()
+    pairs = counted.groupBy(F.col("set_key").alias("a")).agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b"))
+    side = lambda name: known.select(F.col("set_key").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_plausible(percent), "a long, b long")
 
-def _sketch(size: int):
+
+def _plausible(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers = Powers()
+        for rows in batches:
+            column = lambda name: rows.column(rows.schema.get_field_index(name))
+            n, m = np.asarray(column("n_a")), np.asarray(column("n_b"))
+            near = may_be_similar(n, m, _bits(column("sketch_a")), _bits(column("sketch_b")), percent)
+            yield pa.record_batch({name: column(name) for name in ("a", "b")}).filter(pa.array(near))
+
+    return run
+
+
+def _bits(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS)
+
+
+def may_be_similar(n: np.ndarray, m: np.ndarray, sketch: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of ``n`` and ``m`` shingles can be similar at the distance of their sketches."""
+    distance = np.bitwise_count(sketch ^ other).sum(axis=-1, dtype=np.int64)
+    return (100 * np.minimum(n, m) >= percent * np.maximum(n, m)) & (distance * (100 + percent) <= (n + m) * (100 - percent))
+
+
+def _similar(pairs: DataFrame, known: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of sets that share enough shingles."""
+    pairs = durable(pairs)
+    named = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "set_key")
+    chosen = durable(known.join(named, "set_key", "left_semi").select("text_key", "copies"))
+    found = texts.join(F.broadcast(chosen) if chosen.count() <= SENT_KEYS else chosen, "text_key")
+    found = _written(found.select("text", "copies").mapInArrow(_list_shingles(size), "set_key long, copies long, shingles array<long>"), "shingles")
+    shingles = found.where("copies = 1").union(found.where("copies > 1").dropDuplicates(["set_key"])).drop("copies")
+    side = lambda name: shingles.select(F.col("set_key").alias(name), F.col("shingles").alias(f"shingles_{name}"))
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    either = F.size("shingles_a") + F.size("shingles_b") - common
+    return durable(pairs.join(side("a"), "a").join(side("b"), "b").where(100 * common >= percent * either).select("a", "b"))
+
+
+def _list_shingles(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers, seen = Powers(), set()
         for rows, data, offsets in text_slices(batches, "text"):
             hashes, counts = distinct_shingles(data, offsets, size, powers)
-            text = np.repeat(np.arange(len(counts)), counts)
-            sketches = np.zeros((len(counts), SKETCH_WORDS), np.uint64)
-            bit = hashes % np.uint64(64 * SKETCH_WORDS)
-            np.bitwise_xor.at(sketches.reshape(-1), text * SKETCH_WORDS + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
-            yield pa.record_batch(
-                [pa.array(_set_keys(hashes, counts)), _lists(text, hashes, len(counts)), pa.array([s.tobytes() for s in sketches], pa.binary())],
-                names=["set_key", "shingles", "sketch"],
-            )
+            keys = _set_keys(hashes, counts)
+            new = [not (key in seen or seen.add(key)) for key in keys.tolist()]
+            lists = _lists(np.repeat(np.arange(len(counts)), counts), hashes, len(counts))
+            copies = rows.column(rows.schema.get_field_index("copies"))
+            yield pa.record_batch([pa.array(keys), copies, lists], names=["set_key", "copies", "shingles"]).filter(pa.array(new))
 
     return run
 
 
-def _verified(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of sets that are similar enough."""
-    side = lambda name: full.select(F.col("set_key").alias(name), F.col("shingles").alias(f"{name}_shingles"))
-    common = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    either = F.size("a_shingles") + F.size("b_shingles") - common
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * common >= percent * either).select("a", "b")
+def _unsettled_pairs(met: DataFrame, known: DataFrame, roots: DataFrame, percent: int, block_texts: int, nearest: bool) -> DataFrame:
+    """Pairs that share a part, belong to different groups so far and have close sketches.
 
-
-def _unsettled_pairs(met: DataFrame, full: DataFrame, roots: DataFrame, percent: int, block_texts: int) -> DataFrame:
-    """Pairs that share a part, belong to different groups so far and have close sketches."""
+    With ``nearest``, at most one for each set of a bucket.
+    """
     grouped = met.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").select("part", "set_key", F.coalesce("root", "set_key").alias("root"))
     buckets = grouped.groupBy("part").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     buckets = durable(buckets.select("part", F.ceil(F.col("n") / block_texts).alias("blocks")))
@@ -275,16 +333,16 @@ def _unsettled_pairs(met: DataFrame, full: DataFrame, roots: DataFrame, percent:
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select(F.xxhash64("part", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"), "block", "root", "set_key")
     )
-    sketched = dealt.join(full.select("set_key", F.size("shingles").alias("n"), "sketch"), "set_key")
+    sketched = dealt.join(known.select("set_key", "n", "sketch"), "set_key")
     columns = ("meeting", "block", "root", "set_key", "n", "sketch")
     met_again = sketched.select(*columns).repartition("meeting").sortWithinPartitions("meeting")
-    return durable(met_again.mapInArrow(_close_pairs(percent), "a long, b long").distinct())
+    return met_again.mapInArrow(_close_pairs(percent, nearest), "a long, b long").distinct()
 
 
-def _close_pairs(percent: int):
+def _close_pairs(percent: int, nearest: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket in _buckets(batches):
-            pairs = close_pairs(*bucket, percent)
+            pairs = close_pairs(*bucket, percent, nearest)
             if len(pairs):
                 yield pa.record_batch({"a": pairs[:, 0], "b": pairs[:, 1]})
 
@@ -298,7 +356,7 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ..
         if not rows.num_rows:
             continue
         names, *columns = (np.asarray(rows.column(rows.schema.get_field_index(c))) for c in ("meeting", "block", "root", "set_key", "n"))
-        columns.append(np.frombuffer(b"".join(rows.column(rows.schema.get_field_index("sketch")).to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS))
+        columns.append(_bits(rows.column(rows.schema.get_field_index("sketch"))))
         edges = np.append(np.flatnonzero(np.append(True, names[1:] != names[:-1])), len(names)).tolist()
         for a, b in pairwise(edges):
             if held and names[a] != meeting:
@@ -310,11 +368,14 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ..
         yield tuple(map(np.concatenate, zip(*held, strict=True)))
 
 
-def close_pairs(block: np.ndarray, root: np.ndarray, own: np.ndarray, n: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
+def close_pairs(
+    block: np.ndarray, root: np.ndarray, own: np.ndarray, n: np.ndarray, sketches: np.ndarray, percent: int, nearest: bool = False
+) -> np.ndarray:
     """Pairs of sets of different groups that may be similar, judged by size and sketch.
 
     Where two blocks meet, only pairs across them count. The largest group comes last, so
-    that its sets are never compared among themselves.
+    that its sets are never compared among themselves. With ``nearest``, each set is paired
+    with the closest later one alone.
     """
     _, group, sizes = np.unique(root, return_inverse=True, return_counts=True)
     order = np.lexsort((group, sizes[group]))
@@ -322,13 +383,15 @@ def close_pairs(block: np.ndarray, root: np.ndarray, own: np.ndarray, n: np.ndar
     across = block.min() != block.max()
     out = []
     for i in range(len(own) - int(sizes.max())):
-        open_ = (group[i + 1 :] != group[i]) & (100 * np.minimum(n[i], n[i + 1 :]) >= percent * np.maximum(n[i], n[i + 1 :]))
+        open_ = group[i + 1 :] != group[i]
         if across:
             open_ &= block[i + 1 :] != block[i]
         j = i + 1 + np.flatnonzero(open_)
         for words in (FIRST_WORDS, SKETCH_WORDS):
-            distance = np.bitwise_count(sketches[j, :words] ^ sketches[i, :words]).sum(axis=1, dtype=np.int64)
-            j = j[distance * (100 + percent) <= (n[i] + n[j]) * (100 - percent)]
+            j = j[may_be_similar(n[i], n[j], sketches[i, :words], sketches[j, :words], percent)]
+        if nearest and len(j):
+            distance = np.bitwise_count(sketches[j] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+            j = j[[np.argmin(distance / (n[i] + n[j]))]]
         if len(j):
             out.append(np.stack([np.full(len(j), own[i]), own[j]], axis=1))
     return np.concatenate(out) if out else np.empty((0, 2), np.int64)
