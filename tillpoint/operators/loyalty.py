@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillpoint.functions.clock import wall_clock
 from tillpoint.functions.maps import last_value_per_key
 from tillpoint.operators.events import actions
-from tillpoint.operators.members import CHECKPOINTS, effective_levels, perk_table
+from tillpoint.operators.members import CHECKPOINTS, effective_levels, loyalty_cards, perk_table
 
 FEEDBACK_EVERY = 5
 FEEDBACK_DELAY_MINUTES = 15
@@ -85,27 +85,38 @@ def number_visits(receipts: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def accrue_visits(receipts: DataFrame, members: DataFrame) -> DataFrame:
-    """Members with visit counters and last visit advanced by new receipts.
+def client_visits(receipts: DataFrame) -> DataFrame:
+    """Number and latest time of the receipts of every POS client."""
+    return _client_receipts(receipts).groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("visits"), F.max("transaction_time").alias("latest")
+    )
 
-    Receipts are reduced per client id before the join (count and latest
-    time), so a client with many receipts becomes one row. Returns
-    ``member_id, visits_count, last_visit, new_visits``; ``members`` must have
+
+def add_client_visits(members: DataFrame, visits: DataFrame) -> DataFrame:
+    """Members with visit counters and last visit advanced by their clients' visits.
+
+    Returns ``member_id, visits_count, last_visit, new_visits``; ``members`` must have
     a parsed ``last_visit`` date.
     """
-    per_client = _client_receipts(receipts).groupBy("client_id").agg(
-        F.count(F.lit(1)).alias("n"), F.max("transaction_time").alias("latest")
-    )
-    return members.join(per_client, "client_id", "left").select(
+    return members.join(visits, "client_id", "left").select(
         "member_id",
-        (F.coalesce("visits_count", F.lit(0)) + F.coalesce("n", F.lit(0))).cast("int").alias(
+        (F.coalesce("visits_count", F.lit(0)) + F.coalesce("visits", F.lit(0))).cast("int").alias(
             "visits_count"
         ),
         F.coalesce(F.to_date("latest"), F.col("last_visit")).alias("last_visit"),
-        F.coalesce("n", F.lit(0)).cast("int").alias("new_visits"),
+        F.coalesce("visits", F.lit(0)).cast("int").alias("new_visits"),
     )
 
 
+def accrue_visits(receipts: DataFrame, members: DataFrame) -> DataFrame:
+    """Members with visit counters and last visit advanced by new receipts.
+
+    Receipts are reduced per client id before the join (count and latest
+    time), so a client with many receipts becomes one row.
+    """
+    return add_client_visits(members, client_visits(receipts))
+
+
 def primary_members(members: DataFrame) -> DataFrame:
     """The lowest member id per shared POS client id; only it receives tasks."""
     return (
@@ -237,6 +248,45 @@ def grant_rewards(
     )
 
 
+def visit_notices(receipts: DataFrame, counted: DataFrame, members: DataFrame, perks: DataFrame) -> DataFrame:
+    """What to tell a member of each visit: its number, the perk earned and the next one.
+
+    ``receipts`` are new ones with their ``first_delivery``, and ``counted`` the visits of
+    their clients before (``client_id, visits``). Visits are numbered in order of
+    delivery, not of sale, so that a number never changes once it has been told. Of the
+    members that share a client the lowest is told. A first and every fifth visit asks for
+    feedback some minutes after the sale.
+    """
+    told = members.join(primary_members(members).select("member_id"), "member_id", "left_semi").select(
+        "member_id", "client_id", "loyalty_level", "visits_count"
+    )
+    numbered = sequence_numbers(
+        receipts.select("receipt_id", "client_id", "transaction_time", "first_delivery"),
+        ["client_id"],
+        [F.col("first_delivery")],
+        F.col("first_delivery.page_id"),
+        "place",
+    )
+    visits = (
+        numbered.join(counted.select("client_id", "visits"), "client_id", "left")
+        .join(told, "client_id")
+        .withColumn("visit_no", (F.coalesce("visits_count", F.lit(0)) + F.coalesce("visits", F.lit(0)) + F.col("place")).cast("int"))
+    )
+    # a card depends only on the level and the number of visits, within ten
+    kinds = visits.select("loyalty_level", F.pmod("visit_no", F.lit(10)).alias("visits_count")).distinct()
+    keyed = kinds.withColumn("member_id", F.col("visits_count") + 100 * F.coalesce("loyalty_level", F.lit(0)))
+    cards = loyalty_cards(keyed, perks).select("member_id", "visits_to_next", "next_reward")
+    earned = grant_rewards(keyed.select("member_id", F.lit(1).alias("new_visits")), keyed.select("member_id", F.when(F.col("visits_count") == 0, 10).otherwise(F.col("visits_count")).alias("visits_count")), keyed, perks)
+    told_by_kind = cards.join(earned.select("member_id", "reward"), "member_id", "left").withColumnRenamed("member_id", "kind")
+    asks = (F.col("visit_no") == 1) | (F.pmod("visit_no", F.lit(FEEDBACK_EVERY)) == 0)
+    due = F.col("transaction_time") + F.make_dt_interval(mins=F.lit(FEEDBACK_DELAY_MINUTES))
+    return (
+        visits.withColumn("kind", F.pmod("visit_no", F.lit(10)) + 100 * F.coalesce("loyalty_level", F.lit(0)))
+        .join(told_by_kind, "kind")
+        .select("receipt_id", "member_id", "visit_no", "reward", "visits_to_next", "next_reward", F.when(asks, due).alias("feedback_due"))
+    )
+
+
 def credit_inventory(
     members: DataFrame, opening: DataFrame, grants: DataFrame, credits: DataFrame
 ) -> DataFrame:

@@ -5,19 +5,17 @@ with a checkpoint, so a restart resumes after the last committed micro-batch.
 Each micro-batch is handled in ``foreachBatch`` with replay-safe per-batch
 tables (see ``tillpoint.streaming.store``):
 
-* ``headers``: the first valid delivery of each id within the batch, with its
-  delivery order. The receipts table is the earliest stored header per id, so
-  the first delivery wins whatever the batching, and ids are deduplicated
-  against everything stored, with no expiring state: a receipt arriving days
-  late, or a redelivery weeks later, is still recognised.
-* ``line_sets``: the positions of each id's last valid delivery in the batch;
-  the lines table takes each id's latest stored set, so a redelivery replaces
-  all lines (none when it has none).
+* ``receipts``: per id, the header of the first valid delivery and the positions of
+  the last one. A batch reads only the buckets of the ids it brings. Ids are recognised
+  however late they return, as the state never expires.
 * ``rejects``: deliveries without an id or a readable time.
-* ``counters`` / ``tasks``: for the members touched by a batch's new
-  receipts, visit counters and tasks are recomputed over all of their stored
-  receipts, so late receipts are numbered in sale-time order and a replay
-  never counts a visit twice. Readers keep each member's latest version.
+* ``visits``: per POS client, how many receipts there are and when the latest was. A
+  batch adds its new receipts to the counts, so none is read or counted again.
+* ``client_receipts`` / ``tasks``: ids and times of the receipts that name a client, in
+  buckets by client. A late receipt moves the numbers of the visits after it, so the
+  tasks of a client with new receipts are written anew; readers keep the latest.
+* ``notices``: one message per visit, numbered in order of arrival, so that a number
+  once told never changes.
 * ``hourly``: per (hour, terminal) counts and revenue of the batch's new
   receipts; the hourly report sums the increments.
 """
@@ -32,23 +30,26 @@ from tillpoint.operators import ingest, loyalty
 from tillpoint.operators.members import conform_guests
 from tillpoint.operators.weather import hour_start
 from tillpoint.sources.tables import RECEIPT_FEED
-from tillpoint.streaming.store import BATCH_COLUMN, BatchTable, latest_version
+from tillpoint.streaming.store import BATCH_COLUMN, BatchTable, KeyedState, latest_version
 
-HEADERS = (
-    "receipt_id string, page_id bigint, page_pos int, transaction_time timestamp_ntz, "
-    "amount decimal(18,2), terminal_id string, cashier_name string, client_id string"
-)
-LINE_SETS = (
-    "receipt_id string, page_id bigint, page_pos int, "
-    "positions array<struct<name:string, quantity:decimal(18,6), final_price:decimal(18,2)>>"
+RECEIPTS = (
+    "receipt_id string, first_delivery struct<page_id:bigint,page_pos:int>, transaction_time timestamp_ntz, "
+    "amount decimal(18,2), terminal_id string, cashier_name string, client_id string, "
+    "last_delivery struct<page_id:bigint,page_pos:int>, "
+    "positions array<struct<name:string,quantity:decimal(18,6),final_price:decimal(18,2)>>, is_new boolean"
 )
 REJECTS = "page_id bigint, page_pos int, receipt_id string, reason string, raw_time string"
-COUNTERS = "member_id bigint, visits_count int, last_visit date, new_visits int"
+VISITS = "client_id string, visits bigint, latest timestamp_ntz"
+CLIENT_RECEIPTS = "client_id string, receipt_id string, transaction_time timestamp_ntz"
 TASKS = (
     "member_id bigint, receipt_id string, task_type string, scheduled_time timestamp_ntz, "
     "is_sent boolean"
 )
 TOUCHED = "member_id bigint"
+NOTICES = (
+    "receipt_id string, member_id bigint, visit_no int, reward string, visits_to_next int, "
+    "next_reward string, feedback_due timestamp_ntz"
+)
 HOURLY = "window_start timestamp_ntz, terminal_id string, receipts_count bigint, revenue decimal(28,2)"
 
 
@@ -61,52 +62,41 @@ def feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | No
 
 
 class ReceiptStore:
-    """The per-batch tables of the streaming receipt ingest under one folder."""
+    """The tables of the streaming receipt ingest under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
         self.root = root
-        self.headers = BatchTable(spark, root, "headers", HEADERS)
-        self.line_sets = BatchTable(spark, root, "line_sets", LINE_SETS)
+        self.state = KeyedState(spark, root, "receipts", RECEIPTS, ["receipt_id"], buckets=buckets)
+        self.visits = KeyedState(spark, root, "visits", VISITS, ["client_id"], buckets=buckets)
+        self.client_receipts = KeyedState(
+            spark, root, "client_receipts", CLIENT_RECEIPTS, ["client_id", "receipt_id"], buckets=buckets
+        )
         self.rejects = BatchTable(spark, root, "rejects", REJECTS)
-        self.counters = BatchTable(spark, root, "counters", COUNTERS)
         self.tasks = BatchTable(spark, root, "tasks", TASKS)
         self.touched = BatchTable(spark, root, "touched", TOUCHED)
+        self.notices = BatchTable(spark, root, "notices", NOTICES)
         self.hourly = BatchTable(spark, root, "hourly", HOURLY)
 
     def create(self) -> None:
-        for table in (
-            self.headers, self.line_sets, self.rejects, self.counters, self.tasks, self.touched, self.hourly
-        ):
+        for table in (self.rejects, self.tasks, self.touched, self.notices, self.hourly):
             table.create()
 
     # Readers of the current state -------------------------------------------------
-    def receipts(self, through: int | None = None) -> DataFrame:
-        """Receipts table: the earliest stored delivery of each id."""
-        stored = self.headers.read(through=through)
-        header = F.struct(*[F.col(c) for c in ingest.HEADER_FIELDS[1:]])
-        first = stored.groupBy("receipt_id").agg(
-            F.min_by(header, F.struct("page_id", "page_pos")).alias("h")
-        )
-        return first.select("receipt_id", *[F.col(f"h.{c}").alias(c) for c in ingest.HEADER_FIELDS[1:]])
+    def receipts(self) -> DataFrame:
+        """Receipts table: the header of each id's first delivery."""
+        return self.state.read().select(*ingest.HEADER_FIELDS)
 
     def lines(self) -> DataFrame:
-        """Lines table: positions of each id's latest stored delivery."""
-        latest = self.line_sets.read().groupBy("receipt_id").agg(
-            F.max_by(F.struct("positions"), F.struct("page_id", "page_pos")).alias("l")
-        )
-        return ingest.explode_positions(latest.select("receipt_id", F.col("l.positions").alias("positions")))
+        """Lines table: positions of each id's last delivery."""
+        return ingest.explode_positions(self.state.read())
 
     def rejected(self) -> DataFrame:
         return self.rejects.read().drop(BATCH_COLUMN).dropDuplicates(["page_id", "page_pos"])
 
     def member_counters(self, members: DataFrame) -> DataFrame:
-        """Visit counters: latest recomputed version per member, else the snapshot."""
-        latest = latest_version(self.counters.read(), self.touched.read(), ["member_id"])
-        base = conform_guests(members).select(
-            "member_id", "visits_count", "last_visit", F.lit(0).alias("new_visits")
-        )
-        return base.join(latest.select("member_id"), "member_id", "left_anti").unionByName(latest)
+        """Members' visit counters and last visit, advanced by all stored receipts."""
+        return loyalty.add_client_visits(conform_guests(members), self.visits.read())
 
     def scheduled_tasks(self) -> DataFrame:
         """Task table: latest recomputed task list per touched member."""
@@ -127,9 +117,10 @@ class ReceiptStore:
 class ReceiptIngestBatch:
     """``foreachBatch`` handler of the streaming receipt ingest."""
 
-    def __init__(self, store: ReceiptStore, members: DataFrame | None = None):
+    def __init__(self, store: ReceiptStore, members: DataFrame | None = None, perks: DataFrame | None = None):
         self.store = store
         self.members = members
+        self.perks = perks
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
@@ -142,23 +133,12 @@ class ReceiptIngestBatch:
                 batch_id,
             )
             valid = parsed.filter(F.col("reject_reason").isNull())
-            order = F.struct("page_id", "page_pos")
-            header = F.struct("page_id", "page_pos", *[F.col(c) for c in ingest.HEADER_FIELDS[1:]])
-            firsts = valid.groupBy("receipt_id").agg(F.min_by(header, order).alias("h")).select(
-                "receipt_id", "h.*"
-            )
-            store.headers.write(firsts, batch_id)
-            lasts = valid.groupBy("receipt_id").agg(
-                F.max_by(F.struct("page_id", "page_pos", "positions"), order).alias("l")
-            ).select("receipt_id", "l.*")
-            store.line_sets.write(lasts, batch_id)
+            old = store.state.read(batch_id, store.state.buckets_of(valid))
+            store.state.write(merge_deliveries(old, valid), batch_id)
         finally:
             parsed.unpersist()
 
-        earlier = store.headers.read(before=batch_id).select("receipt_id")
-        new = store.headers.read(through=batch_id).filter(F.col(BATCH_COLUMN) == batch_id).join(
-            earlier, "receipt_id", "left_anti"
-        )
+        new = store.state.changes(batch_id).filter("is_new")
         store.hourly.write(
             new.groupBy(hour_start(F.col("transaction_time")).alias("window_start"), "terminal_id").agg(
                 F.count(F.lit(1)).alias("receipts_count"), F.sum("amount").alias("revenue")
@@ -166,20 +146,54 @@ class ReceiptIngestBatch:
             batch_id,
         )
         if self.members is not None:
-            self._visits(new, batch_id)
+            self._count_visits(new.filter(F.col("client_id") != ""), batch_id)
 
-    def _visits(self, new: DataFrame, batch_id: int) -> None:
+    def _count_visits(self, new: DataFrame, batch_id: int) -> None:
         store = self.store
         members = conform_guests(self.members)
-        new_clients = new.filter(F.col("client_id").isNotNull() & (F.col("client_id") != "")).select(
-            "client_id"
-        ).distinct()
-        touched = members.join(new_clients, "client_id", "left_semi")
+        buckets = store.visits.buckets_of(new)
+        counted = store.visits.read(batch_id, buckets)
+        if self.perks is not None:
+            store.notices.write(loyalty.visit_notices(new, counted, members, self.perks), batch_id)
+        added = loyalty.client_visits(new)
+        earlier = counted.join(added.select("client_id"), "client_id", "left_semi")
+        store.visits.write(
+            earlier.unionByName(added).groupBy("client_id").agg(F.sum("visits").alias("visits"), F.max("latest").alias("latest")),
+            batch_id,
+        )
+
+        clients = store.visits.changes(batch_id).select("client_id")
+        touched = members.join(clients, "client_id", "left_semi")
         store.touched.write(touched.select("member_id"), batch_id)
-        client_receipts = store.receipts(through=batch_id).join(new_clients, "client_id", "left_semi")
-        store.counters.write(loyalty.accrue_visits(client_receipts, touched), batch_id)
-        visits = loyalty.number_visits(client_receipts, touched)
-        store.tasks.write(loyalty.schedule_tasks(visits, members), batch_id)
+        store.client_receipts.write(new, batch_id)
+        theirs = store.client_receipts.read(batch_id + 1, buckets).join(clients, "client_id", "left_semi")
+        store.tasks.write(loyalty.schedule_tasks(loyalty.number_visits(theirs, touched), members), batch_id)
+
+
+def merge_deliveries(old: DataFrame, valid: DataFrame) -> DataFrame:
+    """New state of every id among some valid deliveries, given the ids' ``old`` state.
+
+    The earliest delivery gives the header and the latest the positions.
+    """
+    order = F.struct("page_id", "page_pos")
+    header = [F.col(c) for c in ingest.HEADER_FIELDS[1:]]
+    brought = valid.groupBy("receipt_id").agg(
+        F.min_by(F.struct(order.alias("first_delivery"), *header), order).alias("first"),
+        F.max_by(F.struct(order.alias("last_delivery"), "positions"), order).alias("last"),
+    )
+    stored = old.select(
+        "receipt_id",
+        F.struct("first_delivery", *header).alias("old_first"),
+        F.struct("last_delivery", "positions").alias("old_last"),
+    )
+    keeps_first = F.col("old_first.first_delivery") <= F.col("first.first_delivery")
+    keeps_last = F.col("old_last.last_delivery") > F.col("last.last_delivery")
+    return brought.join(stored, "receipt_id", "left").select(
+        "receipt_id",
+        F.when(keeps_first, F.col("old_first")).otherwise(F.col("first")).alias("first"),
+        F.when(keeps_last, F.col("old_last")).otherwise(F.col("last")).alias("last"),
+        F.col("old_first").isNull().alias("is_new"),
+    ).select("receipt_id", "first.*", "last.*", "is_new")
 
 
 def start_receipt_ingest(
@@ -188,6 +202,7 @@ def start_receipt_ingest(
     store_dir: str,
     checkpoint_dir: str,
     members: DataFrame | None = None,
+    perks: DataFrame | None = None,
     files_per_batch: int | None = 1,
     available_now: bool = True,
     processing_time: str | None = None,
@@ -195,14 +210,14 @@ def start_receipt_ingest(
     """Start (or resume from ``checkpoint_dir``) the streaming receipt ingest.
 
     ``members`` is the member snapshot; when given, visit counters and tasks
-    are maintained too. With ``available_now`` the query processes what has
+    are maintained too, and with the loyalty ``perks`` a notice of every visit. With ``available_now`` the query processes what has
     landed and stops; otherwise it polls every ``processing_time``.
     """
     store = ReceiptStore(spark, store_dir)
     store.create()
     writer = (
         feed_stream(spark, landing_dir, files_per_batch)
-        .writeStream.foreachBatch(ReceiptIngestBatch(store, members))
+        .writeStream.foreachBatch(ReceiptIngestBatch(store, members, perks))
         .option("checkpointLocation", checkpoint_dir)
     )
     if available_now:
