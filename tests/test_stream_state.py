@@ -6,6 +6,7 @@ from decimal import Decimal
 from pathlib import Path
 
 from tillpoint.operators import loyalty
+from tillpoint.streaming.events import AlertBatch, AlertStore
 from tillpoint.streaming.receipts import ReceiptIngestBatch, ReceiptStore
 from tillpoint.streaming.store import KeyedState
 
@@ -79,3 +80,36 @@ def test_visit_notices(spark):
         "b": (1, 5, None, 2, "Tea", dt.datetime(2026, 3, 1, 9, 15)),
         "z": (3, 1, None, 3, None, dt.datetime(2026, 3, 3, 9, 15)),
     }
+
+
+EVENTS = "event_id bigint, event_time timestamp_ntz, member_id bigint, action string, argument string, receipt_id string, rating int"
+
+
+def test_each_alert_is_written_once(spark, tmp_path):
+    """A late rating decides a held comment; copies and second comments raise no second alert."""
+    day = lambda n, hour=0: dt.datetime(2026, 3, n, hour)
+    rate = lambda i, at, stars, receipt="r1": (i, at, 1, "rate", None, receipt, stars)
+    comment = lambda i, at, text, receipt="r1": (i, at, 1, "comment", text, receipt, None)
+    batches = [
+        [rate(1, day(1), 5), comment(2, day(1, 9), "cold tea"), rate(3, day(1), 1, "r2"), comment(4, day(1, 5), "no lid", "r2")],
+        [rate(5, day(1, 6), 2), comment(2, day(1, 9), "cold tea"), comment(6, day(2), "still cold")],  # the rating comes late
+        [rate(7, day(9), 4, "r3")],
+        [comment(4, day(1, 5), "no lid", "r2"), comment(8, day(9, 1), "fine", "r3"), comment(9, day(9, 2), "and the cup leaks", "r2")],
+    ]
+    receipts = spark.createDataFrame([("r1", "t1", "Ann")], "receipt_id string, terminal_id string, cashier_name string")
+    lines = spark.createDataFrame([("r1", 1, "tea", Decimal(1))], "receipt_id string, line_no int, item_name string, quantity decimal(18,2)")
+    stores = spark.createDataFrame([("t1", "Main street")], "terminal_id string, store_name string")
+    store = AlertStore(spark, str(tmp_path), buckets=4)
+    store.create()
+    alert = AlertBatch(store, receipts, lines, stores)
+    counts = []
+    for i, rows in enumerate(batches):
+        for _ in range(1 + i % 2):  # some batches run again
+            alert(spark.createDataFrame(rows, EVENTS), i)
+        counts.append(store.outbox().count())
+    alert.release()
+    alert.release()
+    alert(spark.createDataFrame([rate(10, day(30), 5)], EVENTS), 4)
+    assert counts == [0, 0, 3, 3]
+    written = [(r.event_id, r.rating, r.store_name) for r in store.outbox().orderBy("event_id").collect()]
+    assert written == [(2, 2, "Main street"), (4, 1, "Unknown"), (6, 2, "Main street"), (9, 1, "Unknown")]

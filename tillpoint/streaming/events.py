@@ -1,14 +1,13 @@
 """Streaming jobs over the chat-bot event log and the weather polls.
 
-Both follow the replay-safe per-batch table pattern of
-``tillpoint.streaming.store``.
+Both follow the replay-safe patterns of ``tillpoint.streaming.store``.
 
 Low-rating alerts: a comment's rating is the latest earlier rating of the same
-(receipt, member) pair, and a late rating may change it. Each batch stores its
-new rate/comment events (duplicates of stored ids dropped), recomputes the
-alerts of every pair it touched from all stored events of those pairs, and
-records the pair as touched; the alert outbox keeps each pair's latest
-version, so every alert appears exactly once.
+(receipt, member) pair, and a late event may still bring another. A comment is
+therefore held back until the newest event is ``lateness`` ahead of it, then judged
+once, and its alert appended to the outbox, which is never rewritten. Each batch
+reads the comments still held back, and the ratings of the buckets that hold the
+receipts now judged.
 
 Weather log: each batch's polls are reduced to the first observation per
 (station, local hour) and only hours not logged by earlier batches are
@@ -18,19 +17,27 @@ earliest observation and an hour is never rewritten.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillpoint.functions.clock import wall_clock
 from tillpoint.operators import feedback, weather
 from tillpoint.sources.tables import BOT_EVENTS, WEATHER_POLLS
-from tillpoint.streaming.store import BATCH_COLUMN, BatchTable, latest_version
+from tillpoint.streaming.store import BATCH_COLUMN, BatchTable, KeyedState
 
+#: How long after its time an event may arrive and still count.
+LATENESS = dt.timedelta(days=3)
 ALERTS = (
     "event_id bigint, receipt_id string, member_id bigint, rating int, comment string, "
     "store_name string, cashier_name string, lines array<string>"
 )
-PAIRS = "receipt_id string, member_id bigint"
+RATINGS = "event_id bigint, event_time timestamp_ntz, receipt_id string, member_id bigint, rating int"
+COMMENTS = "event_id bigint, event_time timestamp_ntz, receipt_id string, member_id bigint, argument string"
+SEEN = "event_id bigint"
+CLOCK = "newest timestamp_ntz"
 WEATHER_LOG = (
     "station_id string, recorded_at timestamp_ntz, temperature decimal(5,2), "
     "feels_like decimal(5,2), condition string, wind_speed decimal(5,2), "
@@ -55,44 +62,74 @@ def _start(stream: DataFrame, handler, checkpoint_dir: str, available_now: bool,
 
 
 class AlertStore:
-    """Per-batch tables of the streaming low-rating alerts."""
+    """The tables of the streaming low-rating alerts."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.events = BatchTable(spark, root, "events", BOT_EVENTS)
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        self.ratings = KeyedState(spark, root, "ratings", RATINGS, ["event_id"], bucket_by="receipt_id", buckets=buckets)
+        self.seen = KeyedState(spark, root, "seen_comments", SEEN, ["event_id"], buckets=buckets)
+        self.held = BatchTable(spark, root, "held_comments", COMMENTS)
+        self.clock = BatchTable(spark, root, "clock", CLOCK)
         self.alerts = BatchTable(spark, root, "alerts", ALERTS)
-        self.touched = BatchTable(spark, root, "touched", PAIRS)
+        self.released = BatchTable(spark, root, "released", COMMENTS)
+        self.last_alerts = BatchTable(spark, root, "last_alerts", ALERTS)
 
     def create(self) -> None:
-        for table in (self.events, self.alerts, self.touched):
+        for table in (self.held, self.clock, self.alerts, self.released, self.last_alerts):
             table.create()
 
     def outbox(self) -> DataFrame:
-        """Every alert once: the latest version of each touched pair."""
-        return latest_version(self.alerts.read(), self.touched.read(), ["receipt_id", "member_id"])
+        """Every alert written so far; none is ever written twice."""
+        return self.alerts.read().unionByName(self.last_alerts.read()).drop(BATCH_COLUMN)
 
 
 class AlertBatch:
-    """``foreachBatch`` handler recomputing alerts of the touched pairs."""
+    """``foreachBatch`` handler that judges comments once no late event can change them."""
 
-    def __init__(self, store: AlertStore, receipts: DataFrame, lines: DataFrame, stores: DataFrame):
+    def __init__(
+        self, store: AlertStore, receipts: DataFrame, lines: DataFrame, stores: DataFrame, lateness: dt.timedelta = LATENESS
+    ):
         self.store = store
         self.receipts = receipts
         self.lines = lines
         self.stores = stores
+        self.lateness = lateness
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
-        relevant = batch.filter(F.col("action").isin("rate", "comment")).dropDuplicates(["event_id"])
-        earlier = store.events.read(before=batch_id).select("event_id")
-        store.events.write(relevant.join(earlier, "event_id", "left_anti"), batch_id)
-        mine = store.events.read(through=batch_id).filter(F.col(BATCH_COLUMN) == batch_id)
-        pairs = mine.filter(F.col("receipt_id").isNotNull()).select("receipt_id", "member_id").distinct()
-        store.touched.write(pairs, batch_id)
-        history = store.events.read(through=batch_id).drop(BATCH_COLUMN).join(
-            pairs, ["receipt_id", "member_id"], "left_semi"
-        )
-        alerts = feedback.low_rating_alerts(history, self.receipts, self.lines, self.stores)
-        store.alerts.write(alerts, batch_id)
+        events = batch.filter(F.col("action").isin("rate", "comment")).dropDuplicates(["event_id"]).persist()
+        try:
+            store.ratings.write(feedback.ratings(events), batch_id)
+            comments = feedback.comments(events)
+            seen = store.seen.read(batch_id, store.seen.buckets_of(comments))
+            comments = comments.join(seen, "event_id", "left_anti")
+            store.seen.write(comments, batch_id)
+            waiting = store.held.batch(batch_id - 1).join(store.released.read().select("event_id"), "event_id", "left_anti")
+            waiting = waiting.unionByName(comments.select(*waiting.columns))
+            newest = batch.select(F.col("event_time").alias("newest")).unionByName(store.clock.batch(batch_id - 1)).agg(F.max("newest").alias("newest"))
+            store.clock.write(newest, batch_id)
+            newest = store.clock.batch(batch_id).first()
+            settled = F.lit(False) if newest is None or newest[0] is None else F.col("event_time") < wall_clock(newest[0] - self.lateness)
+            store.held.write(waiting.filter(~settled), batch_id)
+            store.alerts.write(self._judge(waiting.filter(settled), batch_id + 1), batch_id)
+        finally:
+            events.unpersist()
+
+    def release(self) -> None:
+        """Judge the comments still held back, as when the log has ended.
+
+        The stream may go on afterwards: what is released here does not come again.
+        """
+        store = self.store
+        last = store.ratings.batches() - 1
+        held = store.held.batch(last).join(store.released.read(before=last).select("event_id"), "event_id", "left_anti")
+        store.released.write(held, last)
+        store.last_alerts.write(self._judge(store.released.batch(last), last + 1), last)
+
+    def _judge(self, comments: DataFrame, before: int) -> DataFrame:
+        ratings = self.store.ratings.read(before, self.store.ratings.buckets_of(comments))
+        ratings = ratings.join(comments.select("receipt_id", "member_id").distinct(), ["receipt_id", "member_id"], "left_semi")
+        log = ratings.withColumn("action", F.lit("rate")).unionByName(comments.withColumn("action", F.lit("comment")), allowMissingColumns=True)
+        return feedback.low_rating_alerts(log, self.receipts, self.lines, self.stores)
 
 
 def start_low_rating_alerts(
@@ -106,13 +143,15 @@ def start_low_rating_alerts(
     files_per_batch: int | None = 1,
     available_now: bool = True,
     processing_time: str | None = None,
+    lateness: dt.timedelta = LATENESS,
+    buckets: int = 64,
 ) -> StreamingQuery:
     """Start or resume the alert stream over landed bot event files."""
-    store = AlertStore(spark, store_dir)
+    store = AlertStore(spark, store_dir, buckets)
     store.create()
     return _start(
         _stream(spark, BOT_EVENTS, landing_dir, files_per_batch),
-        AlertBatch(store, receipts, lines, stores),
+        AlertBatch(store, receipts, lines, stores, lateness),
         checkpoint_dir,
         available_now,
         processing_time,

@@ -206,14 +206,16 @@ def start_receipt_ingest(
     files_per_batch: int | None = 1,
     available_now: bool = True,
     processing_time: str | None = None,
+    buckets: int = 64,
 ) -> StreamingQuery:
     """Start (or resume from ``checkpoint_dir``) the streaming receipt ingest.
 
     ``members`` is the member snapshot; when given, visit counters and tasks
     are maintained too, and with the loyalty ``perks`` a notice of every visit. With ``available_now`` the query processes what has
-    landed and stops; otherwise it polls every ``processing_time``.
+    landed and stops; otherwise it polls every ``processing_time``. The number of
+    ``buckets`` must stay the same for a store.
     """
-    store = ReceiptStore(spark, store_dir)
+    store = ReceiptStore(spark, store_dir, buckets)
     store.create()
     writer = (
         feed_stream(spark, landing_dir, files_per_batch)

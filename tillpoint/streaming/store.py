@@ -40,6 +40,10 @@ class BatchTable:
             f"{self.path}/{BATCH_COLUMN}={batch_id}"
         )
 
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch, read from its own folder alone; none before the first."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{BATCH_COLUMN}={max(batch_id, -1)}")
+
     def read(self, before: int | None = None, through: int | None = None) -> DataFrame:
         """All rows with their ``batch_id``, optionally limited to earlier batches."""
         df = (
@@ -107,7 +111,7 @@ class KeyedState:
 
     def read(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
         """The latest row of every key before a batch (else of all), in all or some buckets."""
-        folders = self._folders(0, self._batches() if before is None else before)
+        folders = self._folders(0, self.batches() if before is None else before)
         return self._latest(folders, buckets).select(*self.schema.names)
 
     def changes(self, batch_id: int) -> DataFrame:
@@ -160,7 +164,7 @@ class KeyedState:
         newest = rows.groupBy("bucket", *self.keys).agg(F.max_by(F.struct(*rest), BATCH_COLUMN).alias("row"))
         return newest.select(*[c if c in (*self.keys, "bucket") else F.col(f"row.{c}").alias(c) for c in self.stored_schema.names])
 
-    def _batches(self) -> int:
+    def batches(self) -> int:
         """The number of batches written so far."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/level=0")
         files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
