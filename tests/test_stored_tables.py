@@ -45,7 +45,8 @@ def test_merging_a_batch_again_changes_nothing(spark, tmp_path):
         return store_table(merged, str(tmp_path / name / "receipts")), store_table(new_lines, str(tmp_path / name / "lines"))
 
     merged, merged_lines = merge(receipts, lines, "one")
-    report = ingest.merge_report(batch.select("receipt_id"), receipts, lines, merged, merged_lines)
+    ids = spark.createDataFrame([("a", False), ("c", True)], "receipt_id string, is_new boolean")
+    report = ingest.merge_report(ids, lines.where("receipt_id = 'a'"), merged, merged_lines)
     assert sorted(map(tuple, report.collect())) == [("a", False, Decimal(5), 2, 0, Decimal(-5)), ("c", True, Decimal(1), 0, 1, Decimal(1))]
     again = merge(merged, merged_lines, "two")
     assert [sorted(t.collect()) for t in again] == [sorted(merged.collect()), sorted(merged_lines.collect())]

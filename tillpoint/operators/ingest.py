@@ -233,26 +233,25 @@ def replace_receipt_lines(
     return kept.unionByName(batch_lines)
 
 
-def merge_report(
-    ids: DataFrame, receipts: DataFrame, lines: DataFrame, merged: DataFrame, merged_lines: DataFrame
-) -> DataFrame:
-    """Per merged receipt id: whether it is new, its amount, and how its lines changed."""
+def merge_report(ids: DataFrame, replaced: DataFrame, merged: DataFrame, merged_lines: DataFrame) -> DataFrame:
+    """Per merged receipt id: whether it is new, its amount, and how its lines changed.
+
+    ``ids`` has ``receipt_id`` and ``is_new``, ``replaced`` the former lines of these ids.
+    """
 
     def per_receipt(lines: DataFrame, when: str) -> DataFrame:
         return lines.groupBy("receipt_id").agg(
             F.count("*").cast("int").alias(f"lines_{when}"), F.sum("total").alias(f"total_{when}")
         )
 
-    stored = receipts.select("receipt_id", F.lit(False).alias("is_new"))
     zero = lambda name: F.coalesce(name, F.lit(0))
     return (
         ids.join(merged.select("receipt_id", "amount"), "receipt_id")
-        .join(stored, "receipt_id", "left")
-        .join(per_receipt(lines, "before"), "receipt_id", "left")
+        .join(per_receipt(replaced, "before"), "receipt_id", "left")
         .join(per_receipt(merged_lines, "after"), "receipt_id", "left")
         .select(
             "receipt_id",
-            F.coalesce("is_new", F.lit(True)).alias("is_new"),
+            "is_new",
             "amount",
             zero("lines_before").alias("lines_before"),
             zero("lines_after").alias("lines_after"),

@@ -276,6 +276,14 @@ def members_table(registered: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def update_members(members: DataFrame, changes: DataFrame) -> DataFrame:
+    """The members table with the columns of ``changes`` set for the members it lists."""
+    names = [c for c in changes.columns if c != "member_id"]
+    new = changes.select("member_id", F.struct(*names).alias("_new"))
+    value = lambda c: F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c)
+    return members.join(new, "member_id", "left").select(*[value(c) if c in names else c for c in members.columns])
+
+
 def member_eligibility(members: DataFrame) -> DataFrame:
     """Staff flag and who may pre-order or migrate a paper card."""
     is_staff = F.col("role").isin(*STAFF_ROLES)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +56,14 @@ class Scope:
         return combined
 
 
+    def day_predicate(self, day_col: str) -> Column | None:
+        """Filter on a column of dates, by which a table may be partitioned."""
+        start, end = _as_date(self.start_date), _as_date(self.end_date)
+        conditions = [F.col(day_col) >= F.lit(start)] if start else []
+        conditions += [F.col(day_col) <= F.lit(end)] if end else []
+        return reduce(lambda a, b: a & b, conditions) if conditions else None
+
+
 ALL = Scope()
 
 

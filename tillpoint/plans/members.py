@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillpoint.operators import customers, feedback, loyalty, members, preorders
 from tillpoint.plans.inputs import REPORT_AS_OF, receipts, receipts_and_lines
 from tillpoint.session import scratch_path
-from tillpoint.sources.sinks import store_table, stored
+from tillpoint.sources.sinks import append_missing, store_table, stored
 from tillpoint.sources.tables import Tables
 
 
@@ -59,10 +59,15 @@ def _registered(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-@stored("members")
-def register_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Members after chat registrations: updated guests plus newcomers."""
-    return _registered(spark, tables_dir)
+def register_members(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Members after chat registrations: updated guests plus newcomers.
+
+    The whole members table is stored.
+    """
+    folder = store_dir or scratch_path(spark, "register_members")
+    registered = store_table(_registered(spark, tables_dir), f"{folder}/registered")
+    store_table(members.members_table(registered, _guests(spark, tables_dir)), f"{folder}/members")
+    return registered
 
 
 def member_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,11 +81,13 @@ def loyalty_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return members.loyalty_cards(t.guests, t.loyalty_perks)
 
 
-@stored("migrations")
-def migrate_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Applied paper-card migrations."""
-    t = Tables(spark, tables_dir)
-    return members.migrate_cards(t.bot_events, _guests(spark, tables_dir)).drop("migrated_at")
+def migrate_cards(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Applied paper-card migrations; the members table that they change is stored."""
+    guests, folder = _guests(spark, tables_dir), store_dir or scratch_path(spark, "migrate_cards")
+    applied = members.migrate_cards(Tables(spark, tables_dir).bot_events, guests).drop("migrated_at")
+    applied = store_table(applied, f"{folder}/migrations")
+    store_table(members.update_members(guests, applied.drop("event_id")), f"{folder}/members")
+    return applied
 
 
 def number_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,10 +95,15 @@ def number_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loyalty.number_visits(receipts(spark, tables_dir), Tables(spark, tables_dir).guests)
 
 
-@stored("members")
-def accrue_member_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Members' visit counters and last visit advanced by stored receipts."""
-    return loyalty.accrue_visits(receipts(spark, tables_dir), _guests(spark, tables_dir))
+def accrue_member_visits(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Members' visit counters and last visit advanced by stored receipts.
+
+    The members table that they change is stored.
+    """
+    guests, folder = _guests(spark, tables_dir), store_dir or scratch_path(spark, "accrue_member_visits")
+    counters = store_table(loyalty.accrue_visits(receipts(spark, tables_dir), guests), f"{folder}/counters")
+    store_table(members.update_members(guests, counters.drop("new_visits")), f"{folder}/members")
+    return counters
 
 
 def _tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,10 +112,10 @@ def _tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loyalty.schedule_tasks(visits, guests)
 
 
-@stored("tasks")
-def schedule_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Visit and feedback tasks of every numbered visit."""
-    return _tasks(spark, tables_dir)
+def schedule_tasks(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Visit and feedback tasks of every numbered visit, appended to the task table."""
+    folder = store_dir or scratch_path(spark, "schedule_tasks")
+    return append_missing(_tasks(spark, tables_dir), f"{folder}/tasks", ["receipt_id", "task_type"])
 
 
 def _drained(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,15 +150,14 @@ def grant_rewards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _grants(spark, tables_dir)
 
 
-@stored("members")
-def credit_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reward inventory after perks and referral gifts."""
-    return loyalty.credit_inventory(
-        _registered(spark, tables_dir),
-        _guests(spark, tables_dir),
-        _grants(spark, tables_dir),
-        _referral_credits(spark, tables_dir),
-    )
+def credit_inventory(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Reward inventory after perks and referral gifts; the members table with it is stored."""
+    guests, folder = _guests(spark, tables_dir), store_dir or scratch_path(spark, "credit_inventory")
+    table = store_table(members.members_table(_registered(spark, tables_dir), guests), f"{folder}/registered")
+    counts = loyalty.credit_inventory(table, guests, _grants(spark, tables_dir), _referral_credits(spark, tables_dir))
+    counts = store_table(counts, f"{folder}/inventory")
+    store_table(members.update_members(table, loyalty.inventory_maps(counts)), f"{folder}/members")
+    return counts
 
 
 def available_rewards(spark: SparkSession, tables_dir: str) -> DataFrame:

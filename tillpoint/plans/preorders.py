@@ -23,10 +23,13 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preorders.preorder_lines(_validated(spark, tables_dir))
 
 
-@stored("orders")
-def ingest_preorders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted pre-orders as order headers."""
-    return _orders(spark, tables_dir)
+def ingest_preorders(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Accepted pre-orders as order headers; their lines and the refused ones are stored too."""
+    folder = store_dir or scratch_path(spark, "ingest_preorders")
+    validated = store_table(_validated(spark, tables_dir), f"{folder}/validated")
+    store_table(preorders.preorder_rejects(validated), f"{folder}/quarantine")
+    store_table(preorders.preorder_lines(validated), f"{folder}/lines")
+    return store_table(preorders.ingest_preorders(validated), f"{folder}/orders")
 
 
 @stored("order_lines")
@@ -41,12 +44,11 @@ def preorder_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preorders.preorder_rejects(_validated(spark, tables_dir))
 
 
-@stored("orders")
-def order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current status of every accepted pre-order."""
-    return preorders.order_status(_orders(spark, tables_dir), Tables(spark, tables_dir).bot_events).select(
-        "order_id", "status"
-    )
+def order_status(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Current status of every accepted pre-order; the orders with it are stored."""
+    folder = store_dir or scratch_path(spark, "order_status")
+    updated = preorders.order_status(_orders(spark, tables_dir), Tables(spark, tables_dir).bot_events)
+    return store_table(updated, f"{folder}/orders").select("order_id", "status")
 
 
 def active_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:

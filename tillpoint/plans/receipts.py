@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillpoint.operators import ingest
 from tillpoint.plans.inputs import REPORT_AS_OF, receipts
 from tillpoint.session import scratch_path
+from tillpoint.sources.receipt_tables import ReceiptTables
 from tillpoint.sources.sinks import store_table, stored
 from tillpoint.sources.tables import Tables
 
@@ -15,14 +16,15 @@ from tillpoint.sources.tables import Tables
 BATCH_FROM = "2026-06-01 00:00:00"
 
 
-def ingest_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_receipts(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Deduplicated receipts table; the first valid delivery of each id wins.
 
-    Deliveries that cannot be stored go to a quarantine table beside it.
+    Receipts and their lines are stored by sale date, and beside them the deliveries
+    that cannot be stored.
     """
-    feed, folder = Tables(spark, tables_dir).receipt_feed, scratch_path(spark, "ingest_receipts")
+    feed, folder = Tables(spark, tables_dir).receipt_feed, store_dir or scratch_path(spark, "ingest_receipts")
     store_table(ingest.receipt_rejects(feed), f"{folder}/quarantine")
-    return store_table(ingest.ingest_receipts(feed), f"{folder}/receipts")
+    return ReceiptTables(spark, folder).create(*ingest.ingest_feed(feed)).receipts()
 
 
 @stored("lines")
@@ -47,18 +49,16 @@ def incremental_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.incremental_window(receipts(spark, tables_dir), REPORT_AS_OF)
 
 
-def merge_receipt_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_receipt_batch(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """What merging the deliveries since ``BATCH_FROM`` changes in the stored tables.
 
     The merged receipts and lines, and the rejected deliveries, are stored.
     """
-    feed, folder = Tables(spark, tables_dir).receipt_feed, scratch_path(spark, "merge_receipt_batch")
+    feed, folder = Tables(spark, tables_dir).receipt_feed, store_dir or scratch_path(spark, "merge_receipt_batch")
     fetched = F.col("fetched_at") < F.lit(BATCH_FROM).cast("timestamp_ntz")
-    old, new = feed.where(fetched), feed.where(~fetched)
-    receipts, lines = (store_table(df, f"{folder}/old_{n}") for n, df in zip(("receipts", "lines"), ingest.ingest_feed(old), strict=True))
-    batch, batch_lines = ingest.ingest_feed(new)
-    merged, _ = ingest.insert_new_receipts(receipts, batch)
-    merged = store_table(merged, f"{folder}/receipts")
-    merged_lines = store_table(ingest.replace_receipt_lines(lines, batch, batch_lines), f"{folder}/lines")
-    store_table(ingest.receipt_rejects(new), f"{folder}/quarantine")
-    return ingest.merge_report(batch.select("receipt_id"), receipts, lines, merged, merged_lines)
+    tables = ReceiptTables(spark, folder).create(*ingest.ingest_feed(feed.where(fetched)))
+    store_table(ingest.receipt_rejects(feed.where(~fetched)), f"{folder}/quarantine")
+    batch, batch_lines = ingest.ingest_feed(feed.where(~fetched))
+    replaced = store_table(tables.lines().join(batch, "receipt_id", "left_semi"), f"{folder}/replaced_lines")
+    merged = tables.merge(batch, batch_lines)
+    return ingest.merge_report(merged, replaced, tables.receipts(), tables.lines())

@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillpoint.operators import sales
-from tillpoint.operators.scope import Scope, scope_receipts as _scope_receipts
+from tillpoint.operators.scope import Scope
 from tillpoint.plans.inputs import receipts, receipts_and_lines
 from tillpoint.session import scratch_path
+from tillpoint.sources.receipt_tables import ReceiptTables
 from tillpoint.sources.sinks import store_table
 from tillpoint.sources.tables import Tables
 
@@ -27,9 +28,10 @@ def report_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.report_period(receipts(spark, tables_dir))
 
 
-def scope_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Receipts of the example terminal within the example month."""
-    return _scope_receipts(receipts(spark, tables_dir), EXAMPLE_SCOPE)
+def scope_receipts(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Receipts of the example terminal within the example month, from the stored table."""
+    tables = ReceiptTables(spark, store_dir or scratch_path(spark, "scope_receipts"))
+    return tables.create(receipts(spark, tables_dir)).receipts(EXAMPLE_SCOPE)
 
 
 def receipt_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillpoint.operators import weather
 from tillpoint.plans.inputs import receipts
-from tillpoint.sources.sinks import stored
+from tillpoint.session import scratch_path
+from tillpoint.sources.sinks import append_missing
 from tillpoint.sources.tables import Tables
 
 
@@ -32,10 +33,11 @@ def business_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-@stored("weather_log")
-def hourly_weather_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly weather log per station."""
-    return weather.hourly_weather_log(Tables(spark, tables_dir).weather_polls)
+def hourly_weather_log(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Hourly weather log per station; hours that the stored log has stay as they are."""
+    folder = store_dir or scratch_path(spark, "hourly_weather_log")
+    hours = weather.hourly_weather_log(Tables(spark, tables_dir).weather_polls)
+    return append_missing(hours, f"{folder}/weather_log", ["station_id", "recorded_at"])
 
 
 def weather_demand_effect(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,6 +54,18 @@ def store_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def append_missing(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Append the rows whose keys the table at ``path`` lacks, and return the whole table.
+
+    Stored rows never change, and appending the same rows again adds nothing.
+    """
+    spark = df.sparkSession
+    spark.createDataFrame([], df.schema).write.mode("append").parquet(path)  # the first run starts an empty table
+    table = spark.read.schema(df.schema).parquet(path)
+    df.join(table.select(*keys), keys, "left_anti").write.mode("append").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def stored(table: str) -> Callable[[Job], Job]:
     """Let a job write its result as ``table`` in the shared folder and return the stored rows."""
 
