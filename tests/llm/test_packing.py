@@ -1,13 +1,14 @@
 """Packed pieces against the tokenizer's own output."""
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from tillpoint.llm.packing import pack_sequences
+from tillpoint.llm.packing import WordTokenizer, pack_sequences
 
 
 def test_pieces_hold_every_token_once(spark, monkeypatch):
@@ -37,3 +38,18 @@ def test_pieces_hold_every_token_once(spark, monkeypatch):
     tokens = sum(p["length"] for p in pieces)
     assert tokens > 0.95 * 256 * len(by_sequence)
     assert pack_sequences(docs.limit(0), path).count() == 0
+
+
+def test_ids_equal_the_tokenizers():
+    """Pieces of words, apostrophes, special tokens, controls and letters of other scripts."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    own, tokenizer = WordTokenizer(definition), Tokenizer.from_str(definition)
+    assert own._split
+    rng = random.Random(2)
+    signs = ["a", "B", "the", "7", "42", "'", "'s", "'LL", ",", "...", "(", "_", "|", "<|endoftext|>", "<|ENDOFTEXT|>", "\x1c", "\x7f", "\u0301", "\u0338", "É", "ß", "Σ", "\u00a0", "»", "²", "字", " ", "\n", "\t "]
+    texts = ["".join(rng.choice(signs) for _ in range(rng.randrange(12))) for _ in range(3000)]
+    raw = [t.encode() for t in texts]
+    ids, bounds = own.encode(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+    for text, a, b in zip(texts, bounds[:-1], bounds[1:], strict=True):
+        assert ids[a:b].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text

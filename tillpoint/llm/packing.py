@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -86,52 +87,88 @@ class OpenSequences:
 
 
 class WordTokenizer:
-    """Ids of texts, encoding each different word once.
+    """Ids of texts, encoding each different piece of a word once.
 
-    Words are split at ASCII white space, where the tokenizer separates them too.
+    Words are split at ASCII white space, where the tokenizer separates them too. One that
+    splits words further into runs of letters, single digits and runs of other signs, in
+    lower case, gets plain ASCII words in such pieces: far fewer of them differ.
     """
 
-    _SPACE = np.zeros(256, bool)
-    _SPACE[[9, 10, 11, 12, 13, 32]] = True
+    _LETTER, _DIGIT, _SIGN, _ODD = 1, 2, 3, 4
+    _KINDS = np.full(256, _ODD, np.uint8)
+    _KINDS[33:127] = _SIGN
+    _KINDS[48:58] = _DIGIT
+    _KINDS[65:91] = _KINDS[97:123] = _LETTER
+    _KINDS[[39, 124]] = _ODD  # an apostrophe may join letters, a bar may belong to a special token
+    _KINDS[[9, 10, 11, 12, 13, 32]] = 0
+    _LOWER = np.arange(256, dtype=np.uint8)
+    _LOWER[65:91] += 32
+    _PROBE = "Some (odd) words, No.1234-AB: a_b%c; d!!e ...f"
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self._encode = Tokenizer.from_str(definition).encode_batch
-        self._known: dict[str, np.ndarray] = {}
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._split = True
+        self._forget()
+        self._split = self.encode_text(self._PROBE) == self._tokenizer.encode(self._PROBE, add_special_tokens=False).ids
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known: dict[str, int] = {}
+        self._ids, self._bounds = array("I"), array("q", [0])
+
+    def encode_text(self, text: str) -> list[int]:
+        data = np.frombuffer(text.encode(), np.uint8)
+        return self.encode(data, np.array([0, len(data)]))[0].tolist()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in text order, and the bounds of each text's ids."""
-        solid = ~self._SPACE[data]
-        starts, ends = solid.copy(), np.append(solid, False)
-        starts[1:] &= ~solid[:-1]
-        ends[:-2] &= ~solid[1:]
-        filled = offsets[1:][np.diff(offsets) > 0]
-        inner = filled[filled < len(data)]
-        starts[inner] = solid[inner]
-        ends[filled - 1] = solid[filled - 1]
-        starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-        if not len(starts):
+        kinds = self._KINDS[data]
+        place = np.flatnonzero(kinds)
+        if not len(place):
             return np.empty(0, np.uint32), np.zeros(len(offsets), np.int64)
-        bounds = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
-        words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data[solid])])
-        coded = words.dictionary_encode()
-        ids = self._ids(coded.dictionary.to_pylist())
-        sizes = np.array([len(x) for x in ids])
-        flat, begin = np.concatenate(ids), np.cumsum(sizes) - sizes
-        word = coded.indices.to_numpy()
-        total = np.concatenate([[0], np.cumsum(sizes[word])])
-        out = flat[np.arange(total[-1]) + np.repeat(begin[word] - total[:-1], sizes[word])]
-        return out, total[np.searchsorted(starts, offsets)]
-
-    def _ids(self, words: list[str]) -> list[np.ndarray]:
+        kinds, data = kinds[place], data[place]
+        begins = np.append(True, np.diff(place) > 1)
+        edges = np.searchsorted(place, offsets[1:-1])  # a text's edge is a word's edge
+        begins[edges[edges < len(place)]] = True
+        words = np.flatnonzero(begins)
+        if self._split:
+            whole = np.repeat(np.logical_or.reduceat(kinds == self._ODD, words), np.diff(np.append(words, len(place))))
+            begins |= ~whole & ((kinds == self._DIGIT) | np.append(True, kinds[1:] != kinds[:-1]))
+            data = np.where(whole, data, self._LOWER[data])
+        starts = np.flatnonzero(begins)
+        bounds = np.append(starts, len(place)).astype(np.int32)
+        pieces = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+        coded = pieces.dictionary_encode()
+        flat, begin, sizes = self._lookup(coded.dictionary.to_pylist())
+        piece = coded.indices.to_numpy()
+        total = np.concatenate([[0], np.cumsum(sizes[piece])])
+        out = flat[np.arange(total[-1]) + np.repeat(begin[piece] - total[:-1], sizes[piece])]
+        return out, total[np.searchsorted(place[starts], offsets)]
+
+    def _lookup(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All known ids, and where those of each piece begin and how many there are."""
         if len(self._known) > CACHED_WORDS:
-            self._known = {}
-        new = [w for w in words if w not in self._known]
-        for word, coded in zip(new, self._encode(new, add_special_tokens=False), strict=True):
-            self._known[word] = np.array(coded.ids, np.uint32)
-        return [self._known[w] for w in words]
+            self._forget()
+        plain, other = [], []
+        for piece in pieces:
+            if piece not in self._known:
+                (plain if self._split and piece.isascii() and piece.isprintable() and "'" not in piece and "|" not in piece else other).append(piece)
+        tokenize = self._tokenizer.model.tokenize  # plain pieces need no further steps
+        for piece in plain:
+            self._learn(piece, [token.id for token in tokenize(piece)])
+        for piece, coded in zip(other, self._tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
+            self._learn(piece, coded.ids)
+        place = np.array([self._known[piece] for piece in pieces])
+        bounds = np.array(self._bounds)
+        return np.array(self._ids, np.uint32), bounds[place], bounds[place + 1] - bounds[place]
+
+    def _learn(self, piece: str, ids: list[int]) -> None:
+        self._known[piece] = len(self._known)
+        self._ids.extend(ids)
+        self._bounds.append(len(self._ids))
 
 
 @lru_cache(maxsize=1)
