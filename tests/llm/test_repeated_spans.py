@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter
 
+from tillpoint.llm import repeated_spans
 from tillpoint.llm.repeated_spans import remove_repeated_spans
 
 
@@ -22,7 +23,7 @@ def brute(texts, window):
     return out
 
 
-def test_equals_brute_force(spark):
+def test_equals_brute_force(spark, monkeypatch):
     rng = random.Random(5)
     noise = lambda n, letters="abcdefgh é": "".join(rng.choice(letters) for _ in range(n))
     shared, long_shared = noise(130), noise(700)
@@ -36,8 +37,10 @@ def test_equals_brute_force(spark):
     texts += ["".join(edited), noise(90) + long_shared[300:401], long_shared[300:401] * 2]
     rows = [(i, t, "other") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ranges string").repartition(5)
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeated_spans(docs, window=100).collect()}
-    assert [got[i] for i in range(len(texts))] == brute(texts, 100)
+    for sent in (repeated_spans.SENT_RANGES, 0):
+        monkeypatch.setattr(repeated_spans, "SENT_RANGES", sent)
+        got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeated_spans(docs, window=100).collect()}
+        assert [got[i] for i in range(len(texts))] == brute(texts, 100)
 
 
 def test_repeated_rows_and_empty_table(spark):

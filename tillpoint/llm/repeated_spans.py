@@ -24,12 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.llm.storage import durable
+from tillpoint.llm.storage import durable, written
 from tillpoint.llm.textbytes import BYTE_VALUES, Powers, SubstringHashes, mix, text_slices
 
 ANCHOR_BYTES = 32
 #: Neighbouring strings that the second digit compares together.
 RUN = 48
+#: Ranges, of some 40 bytes each, up to which they are sent to all workers.
+SENT_RANGES = 1_000_000
 
 _RANGES = "common long, whole long, text_key long, start int, last int, anchor int"
 _RANGE_SCHEMA = pa.schema(
@@ -51,16 +53,14 @@ def remove_repeated_spans(docs: DataFrame, window: int = 400, id_column: str = "
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")).withColumn(
         "text_key", F.xxhash64("id", "text")
     )
-    ranges = durable(texts.select("text_key", "text").mapInArrow(_anchor_ranges(window), _RANGES))
+    ranges = written(texts.select("text_key", "text").mapInArrow(_anchor_ranges(window), _RANGES), "ranges")
     repeated, open_ranges = _settle(ranges)
     for run in (RUN, 1):
-        ranges = durable(
-            texts.join(_by_text(open_ranges), "text_key").mapInArrow(_split_ranges(window, run), _RANGES)
-        )
+        ranges = written(_with_ranges(texts, open_ranges, "inner").mapInArrow(_split_ranges(window, run), _RANGES), "ranges")
         found, open_ranges = _settle(ranges)
         repeated = repeated.unionByName(found)
     return (
-        texts.join(_by_text(repeated), "text_key", "left")
+        _with_ranges(texts, repeated, "left")
         .mapInArrow(
             _removal(window),
             "id {}, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string".format(
@@ -77,13 +77,20 @@ def _settle(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.count("*").alias("copies"), F.min(F.struct("text_key", "start", "last", "anchor")).alias("one")
     )
     mixed = kinds.groupBy("common").agg(F.count("*").alias("kinds")).where("kinds > 1").select("common")
-    again = ranges.join(kinds.where("copies > 1").select("common", "whole"), ["common", "whole"], "left_semi")
+    # stored, so that a kind with very many copies can be split between tasks when it is joined
+    found = durable(kinds.where("copies > 1").select("common", "whole"))
+    again = ranges.join(found, ["common", "whole"], "left_semi")
     return again.select("text_key", "start", "last", "anchor"), kinds.join(mixed, "common", "left_semi").select("one.*")
 
 
-def _by_text(ranges: DataFrame) -> DataFrame:
-    """A text has at most one range for each of its bytes, so the lists are bounded by it."""
-    return ranges.groupBy("text_key").agg(F.collect_list(F.struct("start", "last", "anchor")).alias("ranges"))
+def _with_ranges(texts: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
+    """Texts with their ranges. Few enough ranges go to the texts; otherwise both are shuffled.
+
+    A text has at most one range for each of its bytes, so the lists are bounded by it.
+    """
+    ranges = written(ranges, "ranges-of-texts")
+    lists = ranges.groupBy("text_key").agg(F.collect_list(F.struct("start", "last", "anchor")).alias("ranges"))
+    return texts.join(F.broadcast(lists) if ranges.count() <= SENT_RANGES else lists, "text_key", how)
 
 
 def _range_batch(common, whole, text_key, start, last, anchor) -> pa.RecordBatch:

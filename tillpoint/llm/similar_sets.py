@@ -27,15 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.llm.components import connected_components
-from tillpoint.llm.storage import durable
+from tillpoint.llm.storage import durable, written
 from tillpoint.llm.textbytes import BYTE_VALUES, Powers, SubstringHashes, mix, text_slices
-from tillpoint.session import scratch_path
 
 #: Texts of a bucket that are compared in one block.
 BLOCK_TEXTS = 4000
-#: 64-bit words of the sketch by which two texts are compared, and how many are read first.
+#: 64-bit words of the sketch by which two texts are compared, and how many meet in buckets.
 SKETCH_WORDS = 32
-FIRST_WORDS = 4
+FIRST_WORDS = 16
 #: Keys of compared texts up to which they are sent to all workers rather than shuffled.
 SENT_KEYS = 1_000_000
 
@@ -65,11 +64,11 @@ def similar_text_groups(
         raise ValueError("percent must lie between 50 and 100")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumn("text_key", F.xxhash64("id", "text"))
     id_type = docs.schema[id_column].dataType.simpleString()
-    sets = _written(
+    sets = written(
         texts.mapInArrow(_describe(shingle_words, percent), f"id {id_type}, text_key long, set_key long, n long, sketch binary, parts array<long>"), "sets"
     )
-    met = _written(_shared(sets.select(F.explode("parts").alias("part"), "set_key")), "shared-parts")
-    known = _written(_known_sets(sets, met), "known-sets")
+    met = written(_shared(sets.select(F.explode("parts").alias("part"), "set_key")), "shared-parts")
+    known = written(_known_sets(sets, met), "known-sets")
     compare = lambda pairs: _similar(pairs, known, texts, shingle_words, percent)
     links = compare(_likely_pairs(met, known, percent))
     roots = connected_components(links)
@@ -94,13 +93,6 @@ def similar_text_groups(
     )
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    """A table in the shared folder, of which later steps read only the columns they need."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 # Shingles and parts -----------------------------------------------------------------
 
 
@@ -266,6 +258,11 @@ def _likely_pairs(met: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """Each set with the one that is the least of most of its buckets, if their sketches are close."""
     counted = met.where("set_key <> pivot").groupBy("set_key", "pivot").count()
     pairs = counted.groupBy(F.col("set_key").alias("a")).agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b"))
+    return _plausible_pairs(pairs, known, percent)
+
+
+def _plausible_pairs(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose whole sketches are close enough."""
     side = lambda name: known.select(F.col("set_key").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_plausible(percent), "a long, b long")
 
@@ -282,7 +279,7 @@ def _plausible(percent: int):
 
 
 def _bits(sketches: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS)
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(len(sketches), -1)
 
 
 def may_be_similar(n: np.ndarray, m: np.ndarray, sketch: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
@@ -297,7 +294,7 @@ def _similar(pairs: DataFrame, known: DataFrame, texts: DataFrame, size: int, pe
     named = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "set_key")
     chosen = durable(known.join(named, "set_key", "left_semi").select("text_key", "copies"))
     found = texts.join(F.broadcast(chosen) if chosen.count() <= SENT_KEYS else chosen, "text_key")
-    found = _written(found.select("text", "copies").mapInArrow(_list_shingles(size), "set_key long, copies long, shingles array<long>"), "shingles")
+    found = written(found.select("text", "copies").mapInArrow(_list_shingles(size), "set_key long, copies long, shingles array<long>"), "shingles")
     shingles = found.where("copies = 1").union(found.where("copies > 1").dropDuplicates(["set_key"])).drop("copies")
     side = lambda name: shingles.select(F.col("set_key").alias(name), F.col("shingles").alias(f"shingles_{name}"))
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
@@ -333,10 +330,12 @@ def _unsettled_pairs(met: DataFrame, known: DataFrame, roots: DataFrame, percent
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select(F.xxhash64("part", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"), "block", "root", "set_key")
     )
-    sketched = dealt.join(known.select("set_key", "n", "sketch"), "set_key")
+    # the start of a sketch settles most pairs, so only that travels with every row
+    start = F.substring("sketch", 1, 8 * FIRST_WORDS).alias("sketch")
+    sketched = dealt.join(known.select("set_key", "n", start), "set_key")
     columns = ("meeting", "block", "root", "set_key", "n", "sketch")
     met_again = sketched.select(*columns).repartition("meeting").sortWithinPartitions("meeting")
-    return met_again.mapInArrow(_close_pairs(percent, nearest), "a long, b long").distinct()
+    return _plausible_pairs(met_again.mapInArrow(_close_pairs(percent, nearest), "a long, b long").distinct(), known, percent)
 
 
 def _close_pairs(percent: int, nearest: bool):
@@ -387,8 +386,7 @@ def close_pairs(
         if across:
             open_ &= block[i + 1 :] != block[i]
         j = i + 1 + np.flatnonzero(open_)
-        for words in (FIRST_WORDS, SKETCH_WORDS):
-            j = j[may_be_similar(n[i], n[j], sketches[i, :words], sketches[j, :words], percent)]
+        j = j[may_be_similar(n[i], n[j], sketches[i], sketches[j], percent)]
         if nearest and len(j):
             distance = np.bitwise_count(sketches[j] ^ sketches[i]).sum(axis=1, dtype=np.int64)
             j = j[[np.argmin(distance / (n[i] + n[j]))]]
