@@ -168,7 +168,10 @@ def _split_ranges(window: int, run_length: int):
             base = offsets[owner]
             common = mix(hashes.between(base + final, base + first + window) + place.astype(np.uint64))
             bounds = (start - first) * run_length + (final - last)
-            whole = mix(hashes.between(base + start, base + last + window) + bounds.astype(np.uint64))
+            if run_length == 1:  # the common bytes are the whole string
+                whole = np.zeros(len(common), np.uint64)
+            else:
+                whole = mix(hashes.between(base + start, base + last + window) + bounds.astype(np.uint64))
             keys = rows.column(rows.schema.get_field_index("text_key")).to_numpy(zero_copy_only=False)[owner]
             yield _range_batch(common, whole, keys, start, last, anchor)
 
