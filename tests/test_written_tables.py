@@ -8,6 +8,7 @@ import pytest
 
 from oracle import spark_rows
 from tillpoint.operators import members as member_tables
+from tillpoint.operators import weather as weather_tables
 from tillpoint.operators.scope import Scope
 from tillpoint.plans import members, preorders, receipts, weather
 from tillpoint.sources.receipt_tables import ReceiptTables
@@ -89,3 +90,15 @@ def test_a_scope_reads_only_its_days(spark, tmp_path):
             f.with_name(f".{f.name}.crc").unlink(missing_ok=True)
     assert sorted(r.receipt_id for r in scoped.collect()) == ["5", "6"]
     assert tables.receipts(Scope("2026-04-01")).count() == 0
+
+
+def test_stations_get_the_sales_of_their_stores(spark):
+    """Two stations, one with two stores, and a store without a station."""
+    at = lambda hour, minute=0: dt.datetime(2026, 3, 1, hour, minute)
+    sold = [("t1", at(9, 5), 3), ("t1", at(9, 50), 4), ("t2", at(9, 1), 5), ("t3", at(10), 7), ("t4", at(9), 100)]
+    sold = spark.createDataFrame([(t, h, Decimal(a)) for t, h, a in sold], "terminal_id string, transaction_time timestamp_ntz, amount decimal(18,2)")
+    log = [("s1", at(9), "Rain"), ("s1", at(10), "Rain"), ("s2", at(10), "Clear"), ("s3", at(9), "Clear")]
+    log = spark.createDataFrame(log, "station_id string, recorded_at timestamp_ntz, condition string")
+    stations = spark.createDataFrame([("t1", "s1"), ("t2", "s1"), ("t3", "s2"), ("t4", None)], "terminal_id string, station_id string")
+    got = sorted(tuple(r) for r in weather_tables.weather_demand_effect(sold, log, stations).collect())
+    assert got == [("s1", "Rain", 2, 3, 12.0, 1.5, 6.0), ("s2", "Clear", 1, 1, 7.0, 1.0, 7.0)]

@@ -127,20 +127,25 @@ def append_new_hours(log: DataFrame, observed: DataFrame) -> DataFrame:
     return observed.join(log.select("station_id", "recorded_at"), ["station_id", "recorded_at"], "left_anti")
 
 
-def weather_demand_effect(receipts: DataFrame, log: DataFrame) -> DataFrame:
+def weather_demand_effect(receipts: DataFrame, log: DataFrame, stations: DataFrame) -> DataFrame:
     """Sales per logged local hour, summarised by station and condition.
 
-    Receipt times are store wall-clock, the same clock as the log's local
-    hours. Sales are reduced to one row per hour before the join; logged hours
-    without sales count with zero receipts. Per (station, condition): logged
-    hours, receipts, revenue and their per-hour averages.
+    ``stations`` names the weather station nearest to each store's terminal; a station is
+    credited with the sales of its stores alone. Stores without one, and stations without
+    stores, are left out. Receipt times are store wall-clock, as are the log's hours. Sales
+    are reduced to one row per terminal and hour before they meet the log; logged hours
+    without sales count with zero receipts. Per (station, condition): logged hours,
+    receipts, revenue and their per-hour averages.
     """
-    hourly = receipts.groupBy(hour_start(F.col("transaction_time")).alias("recorded_at")).agg(
+    served = stations.filter(F.col("station_id").isNotNull()).select("terminal_id", "station_id")
+    sold = receipts.groupBy("terminal_id", hour_start(F.col("transaction_time")).alias("recorded_at")).agg(
         F.count(F.lit(1)).alias("receipts"), F.sum("amount").alias("revenue")
     )
-    joined = log.select("station_id", "recorded_at", "condition").join(
-        hourly, "recorded_at", "left"
+    hourly = sold.join(served, "terminal_id").groupBy("station_id", "recorded_at").agg(
+        F.sum("receipts").alias("receipts"), F.sum("revenue").alias("revenue")
     )
+    logged = log.select("station_id", "recorded_at", "condition").join(served, "station_id", "left_semi")
+    joined = logged.join(hourly, ["station_id", "recorded_at"], "left")
     return (
         joined.groupBy("station_id", "condition")
         .agg(

@@ -42,5 +42,6 @@ def hourly_weather_log(spark: SparkSession, tables_dir: str, store_dir: str | No
 
 def weather_demand_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales per logged hour summarised by station and weather condition."""
-    log = weather.hourly_weather_log(Tables(spark, tables_dir).weather_polls)
-    return weather.weather_demand_effect(receipts(spark, tables_dir), log)
+    t = Tables(spark, tables_dir)
+    log = weather.hourly_weather_log(t.weather_polls)
+    return weather.weather_demand_effect(receipts(spark, tables_dir), log, t.store_stations)

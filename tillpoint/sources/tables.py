@@ -47,6 +47,9 @@ STORE_TERMINALS = (
     "terminal_id string, store_name string, monthly_opex decimal(18,2), opex_from date"
 )
 
+# Nearest weather station of each store.
+STORE_STATIONS = "terminal_id string, station_id string"
+
 CATEGORY_RULES = "priority int, category string, keywords array<string>"
 
 LOYALTY_PERKS = (
@@ -74,6 +77,7 @@ INPUT_SCHEMAS: dict[str, str] = {
     "preorder_payloads": PREORDER_PAYLOADS,
     "weather_polls": WEATHER_POLLS,
     "store_terminals": STORE_TERMINALS,
+    "store_stations": STORE_STATIONS,
     "category_rules": CATEGORY_RULES,
     "loyalty_perks": LOYALTY_PERKS,
     "modifier_options": MODIFIER_OPTIONS,
