@@ -85,9 +85,10 @@ def match_members_by_phone(lookups: DataFrame, members: DataFrame) -> DataFrame:
         .agg(F.min("member_id").alias("member_id"))
     )
     keyed = lookups.select("client_id", phone_suffix(F.col("phone")).alias("tail"))
-    return keyed.join(tails, "tail", "left").select(
-        "client_id", F.when(F.col("tail") != "", F.col("member_id")).alias("member_id")
-    )
+    has_digits = F.coalesce(F.col("tail") != "", F.lit(False))
+    # clients without digits would all share one join key, so they pass by the join
+    matched = keyed.filter(has_digits).join(tails, "tail", "left").select("client_id", "member_id")
+    return matched.unionByName(keyed.filter(~has_digits).select("client_id", F.lit(None).cast("bigint").alias("member_id")))
 
 
 def resolve_pos_clients(regs: DataFrame, pos_clients: DataFrame) -> DataFrame:
