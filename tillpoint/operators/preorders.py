@@ -35,8 +35,12 @@ def validate_preorders(
 ) -> DataFrame:
     """Unique payloads with ``reason``: null when accepted, else the first of
     'missing_member', 'unknown_member', 'unknown_menu_item'."""
-    orders = unique_payloads(payloads)
-    members = known_members(guests, bot_events).withColumn("_known", F.lit(True))
+    return check_preorders(unique_payloads(payloads), known_members(guests, bot_events), menu)
+
+
+def check_preorders(orders: DataFrame, known: DataFrame, menu: DataFrame) -> DataFrame:
+    """Orders with their ``reason``; ``known`` has one row per ``member_id`` that may order."""
+    members = known.select("member_id", F.lit(True).alias("_known"))
     unknown_items = (
         orders.select("order_id", F.explode("items").alias("item"))
         .select("order_id", F.col("item.menu_item_id").alias("menu_item_id"))
@@ -161,11 +165,13 @@ def shift_intervals(bot_events: DataFrame, members: DataFrame) -> DataFrame:
 
     Each shift event holds until the member's next shift event; before its
     first event a member is at its snapshot terminal. Null ``start`` / ``end``
-    mean unbounded. Closed periods (null terminal) are dropped.
+    mean unbounded. Closed periods (null terminal) are dropped. ``event_id`` is the
+    event that began the interval, null for the snapshot.
     """
     events = actions(bot_events, "shift").select("member_id", "event_time", "event_id", "terminal_id")
     per_member = Window.partitionBy("member_id").orderBy("event_time", "event_id")
     spans = events.select(
+        "event_id",
         "member_id",
         "terminal_id",
         F.col("event_time").alias("start"),
@@ -176,7 +182,13 @@ def shift_intervals(bot_events: DataFrame, members: DataFrame) -> DataFrame:
         members.filter(F.col("active_terminal_id").isNotNull())
         .select("member_id", F.col("active_terminal_id").alias("terminal_id"))
         .join(first_event, "member_id", "left")
-        .select("member_id", "terminal_id", F.lit(None).cast("timestamp_ntz").alias("start"), "end")
+        .select(
+            F.lit(None).cast("bigint").alias("event_id"),
+            "member_id",
+            "terminal_id",
+            F.lit(None).cast("timestamp_ntz").alias("start"),
+            "end",
+        )
     )
     return spans.unionByName(initial).filter(F.col("terminal_id").isNotNull())
 
@@ -184,7 +196,12 @@ def shift_intervals(bot_events: DataFrame, members: DataFrame) -> DataFrame:
 def route_orders(
     orders: DataFrame, bot_events: DataFrame, members: DataFrame, time_col: str = "created_at"
 ) -> DataFrame:
-    """Recipients of each order: everyone on shift at its terminal at order time.
+    """Recipients of each order: everyone on shift at its terminal at order time."""
+    return route_to_shifts(orders, shift_intervals(bot_events, members), time_col)
+
+
+def route_to_shifts(orders: DataFrame, intervals: DataFrame, time_col: str = "created_at") -> DataFrame:
+    """Recipients of each order, given the ``shift_intervals``.
 
     Shift intervals are cut into calendar days (clamped to the orders' date
     range) and equi-joined on (terminal, day), then filtered to the exact
@@ -196,7 +213,6 @@ def route_orders(
         F.min(F.to_date(time_col)).alias("lo"), F.max(F.to_date(time_col)).alias("hi")
     )
     lo, hi = day_range.select("lo").scalar(), day_range.select("hi").scalar()
-    intervals = shift_intervals(bot_events, members)
     first_day = F.greatest(F.coalesce(F.to_date("start"), lo), lo)
     last_day = F.least(F.coalesce(F.to_date("end"), hi), hi)
     by_day = intervals.filter(first_day <= last_day).select(
