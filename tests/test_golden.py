@@ -264,8 +264,9 @@ def test_cards_visits_tasks_and_rewards(spark, perks):
     assert feedback_receipts == ["r1", "r6"]
     assert tasks.filter("task_type = 'visit' AND member_id = 1").count() == 7
     conformed = members.conform_guests(guests)
-    batches, marked = loyalty.drain_due_tasks(tasks, guests, T(2026, 8, 1))
-    assert marked.filter("NOT is_sent").count() == 0
+    due = loyalty.due_tasks(tasks, guests, T(2026, 8, 1))
+    assert due.count() == tasks.count()
+    batches = loyalty.task_batches(due)
     counters = loyalty.accrue_visits(receipts, conformed)
     grants = {(r.member_id, r.visit_no): r.reward
               for r in loyalty.grant_rewards(batches, counters, conformed, perks).collect()}

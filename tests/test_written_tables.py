@@ -29,6 +29,7 @@ MEMBER_COLUMNS = (
         (members.credit_inventory, ["members"]),
         (members.migrate_cards, ["members"]),
         (members.schedule_tasks, ["tasks"]),
+        (members.drain_due_tasks, ["tasks"]),
         (weather.hourly_weather_log, ["weather_log"]),
     ],
     ids=lambda x: getattr(x, "__name__", ""),

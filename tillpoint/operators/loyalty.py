@@ -159,23 +159,20 @@ def schedule_tasks(
     )
 
 
-def drain_due_tasks(
-    tasks: DataFrame, members: DataFrame, as_of: dt.datetime
-) -> tuple[DataFrame, DataFrame]:
-    """Per-member batches of due tasks, and the task table marked as sent.
-
-    A task is due when unsent, scheduled by ``as_of``, of a known type and of
-    a known member; other tasks stay pending. A batch counts the due visits
-    and lists due feedback receipts by (scheduled time, receipt id).
-    """
-    clock = wall_clock(as_of)
-    due = tasks.filter(
-        (~F.col("is_sent")) & (F.col("scheduled_time") <= clock) & F.col("task_type").isin(*TASK_TYPES)
+def due_tasks(tasks: DataFrame, members: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Unsent tasks scheduled by ``as_of``, of a known type and of a known member."""
+    return tasks.filter(
+        (~F.col("is_sent")) & (F.col("scheduled_time") <= wall_clock(as_of)) & F.col("task_type").isin(*TASK_TYPES)
     ).join(members.select("member_id"), "member_id", "left_semi")
+
+
+def task_batches(due: DataFrame) -> DataFrame:
+    """One batch per member: the number of due visits, and the receipts to ask
+    feedback for by (scheduled time, receipt id)."""
     feedback = F.when(
         F.col("task_type") == "feedback", F.struct("scheduled_time", "receipt_id")
     )
-    batches = due.groupBy("member_id").agg(
+    return due.groupBy("member_id").agg(
         F.count_if(F.col("task_type") == "visit").cast("int").alias("new_visits"),
         F.array_sort(F.collect_list(feedback)).alias("_feedback"),
     ).select(
@@ -183,13 +180,6 @@ def drain_due_tasks(
         "new_visits",
         F.transform("_feedback", lambda f: f["receipt_id"]).alias("feedback_receipts"),
     )
-    keys = ["member_id", "receipt_id", "task_type"]
-    marked = (
-        tasks.join(due.select(*keys).distinct().withColumn("_due", F.lit(True)), keys, "left")
-        .withColumn("is_sent", F.col("is_sent") | F.coalesce(F.col("_due"), F.lit(False)))
-        .select(*tasks.columns)
-    )
-    return batches, marked
 
 
 def _checkpoint_visits(lo: Column, hi: Column, residue: int) -> Column:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillpoint.operators import customers, feedback, loyalty, members, preorders
 from tillpoint.plans.inputs import REPORT_AS_OF, receipts, receipts_and_lines
 from tillpoint.session import scratch_path
-from tillpoint.sources.sinks import append_missing, store_table, stored
+from tillpoint.sources.sinks import store_table, stored
 from tillpoint.sources.tables import Tables
+from tillpoint.sources.task_queue import TaskQueue
 
 
 def _guests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,26 +116,25 @@ def _tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def schedule_tasks(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Visit and feedback tasks of every numbered visit, appended to the task table."""
     folder = store_dir or scratch_path(spark, "schedule_tasks")
-    return append_missing(_tasks(spark, tables_dir), f"{folder}/tasks", ["receipt_id", "task_type"])
+    queue = TaskQueue(spark, f"{folder}/tasks")
+    queue.add(_tasks(spark, tables_dir))
+    return queue.tasks()
 
 
 def _drained(spark: SparkSession, tables_dir: str) -> DataFrame:
-    batches, _ = loyalty.drain_due_tasks(
-        _tasks(spark, tables_dir), Tables(spark, tables_dir).guests, REPORT_AS_OF
-    )
-    return batches
+    guests = Tables(spark, tables_dir).guests
+    return loyalty.task_batches(loyalty.due_tasks(_tasks(spark, tables_dir), guests, REPORT_AS_OF))
 
 
-def drain_due_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def drain_due_tasks(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Per-member batches of due tasks at the report clock.
 
-    The task table is stored with the drained tasks marked as sent.
+    The task queue is stored with the drained tasks marked as sent.
     """
-    folder = scratch_path(spark, "drain_due_tasks")
-    tasks = store_table(_tasks(spark, tables_dir), f"{folder}/queued")
-    batches, marked = loyalty.drain_due_tasks(tasks, Tables(spark, tables_dir).guests, REPORT_AS_OF)
-    store_table(marked, f"{folder}/tasks")
-    return store_table(batches, f"{folder}/batches")
+    folder = store_dir or scratch_path(spark, "drain_due_tasks")
+    queue = TaskQueue(spark, f"{folder}/tasks")
+    queue.add(_tasks(spark, tables_dir))
+    return loyalty.task_batches(queue.drain(Tables(spark, tables_dir).guests, REPORT_AS_OF))
 
 
 def _grants(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,16 +10,17 @@ reads the comments still held back, and the ratings of the buckets that hold the
 receipts now judged.
 
 Weather log: each batch's polls are reduced to the first observation per
-(station, local hour) and only hours not logged by earlier batches are
-appended; polls arrive in time order per station, so the first write is the
-earliest observation and an hour is never rewritten.
+(station, local hour), and only hours not logged yet are appended, so an hour is
+never rewritten. A batch compares with the hours logged lately, not with the whole
+log: an observation that comes more than ``lateness`` behind the newest hour is set
+aside in a table of its own.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,6 +31,8 @@ from tillpoint.streaming.store import BATCH_COLUMN, BatchTable, KeyedState
 
 #: How long after its time an event may arrive and still count.
 LATENESS = dt.timedelta(days=3)
+#: How far behind the newest logged hour an observation may come and still be logged.
+WEATHER_LATENESS = dt.timedelta(days=7)
 ALERTS = (
     "event_id bigint, receipt_id string, member_id bigint, rating int, comment string, "
     "store_name string, cashier_name string, lines array<string>"
@@ -43,6 +46,7 @@ WEATHER_LOG = (
     "feels_like decimal(5,2), condition string, wind_speed decimal(5,2), "
     "precipitation decimal(5,2), humidity int"
 )
+HOURS = "station_id string, recorded_at timestamp_ntz"
 
 
 def _stream(spark: SparkSession, schema: str, landing_dir: str, files_per_batch: int | None) -> DataFrame:
@@ -158,20 +162,39 @@ def start_low_rating_alerts(
     )
 
 
+class WeatherStore:
+    """The weather log, the hours logged lately, and the observations that came too late."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.log = BatchTable(spark, root, "weather_log", WEATHER_LOG)
+        self.recent = BatchTable(spark, root, "recent_hours", HOURS)
+        self.late = BatchTable(spark, root, "late_observations", WEATHER_LOG)
+
+    def create(self) -> None:
+        for table in (self.log, self.recent, self.late):
+            table.create()
+
+
 class WeatherLogBatch:
     """``foreachBatch`` handler appending first observations of new hours."""
 
-    def __init__(self, log: BatchTable):
-        self.log = log
+    def __init__(self, store: WeatherStore, lateness: dt.timedelta = WEATHER_LATENESS):
+        self.store = store
+        self.lateness = lateness
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        hourly = weather.hourly_weather_log(batch)
-        logged = self.log.read(before=batch_id)
-        self.log.write(weather.append_new_hours(logged, hourly), batch_id)
-
+        store = self.store
+        hourly, recent = weather.hourly_weather_log(batch), store.recent.batch(batch_id - 1)
+        late = self._outdated(recent)
+        store.late.write(hourly.filter(late), batch_id)
+        store.log.write(weather.append_new_hours(recent, hourly.filter(~late)), batch_id)
+        hours = recent.unionByName(store.log.batch(batch_id).select(*recent.columns))
+        store.recent.write(hours.filter(~self._outdated(hours)), batch_id)
 
-def weather_log_table(spark: SparkSession, store_dir: str) -> BatchTable:
-    return BatchTable(spark, store_dir, "weather_log", WEATHER_LOG)
+    def _outdated(self, hours: DataFrame) -> Column:
+        """Whether an hour lies too far behind the newest of ``hours``."""
+        newest = hours.agg(F.max("recorded_at")).first()[0]
+        return F.lit(False) if newest is None else F.col("recorded_at") < wall_clock(newest - self.lateness)
 
 
 def start_weather_log(
@@ -182,13 +205,14 @@ def start_weather_log(
     files_per_batch: int | None = 1,
     available_now: bool = True,
     processing_time: str | None = None,
+    lateness: dt.timedelta = WEATHER_LATENESS,
 ) -> StreamingQuery:
     """Start or resume the hourly weather log stream over landed poll files."""
-    log = weather_log_table(spark, store_dir)
-    log.create()
+    store = WeatherStore(spark, store_dir)
+    store.create()
     return _start(
         _stream(spark, WEATHER_POLLS, landing_dir, files_per_batch),
-        WeatherLogBatch(log),
+        WeatherLogBatch(store, lateness),
         checkpoint_dir,
         available_now,
         processing_time,
