@@ -30,6 +30,9 @@ CASES = {
     "ingest_receipt_lines": (receipts.ingest_receipt_lines, receipts_sql.INGEST_RECEIPT_LINES),
     "receipt_rejects": (receipts.receipt_rejects, receipts_sql.RECEIPT_REJECTS),
     "parse_receipt_deliveries": (receipts.parse_receipt_deliveries, receipts_sql.PARSE_RECEIPT_DELIVERIES),
+    "audit_receipt_feed": (receipts.audit_receipt_feed, receipts_sql.AUDIT_RECEIPT_FEED),
+    "unify_customers": (members.unify_customers, members_sql.UNIFY_CUSTOMERS),
+    "referral_results": (members.referral_results, members_sql.REFERRAL_RESULTS),
     "incremental_window": (receipts.incremental_window, receipts_sql.INCREMENTAL_WINDOW),
     "date_limits": (sales.date_limits, sales_sql.DATE_LIMITS),
     "report_period": (sales.report_period, sales_sql.REPORT_PERIOD),

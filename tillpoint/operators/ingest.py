@@ -258,3 +258,37 @@ def merge_report(ids: DataFrame, replaced: DataFrame, merged: DataFrame, merged_
             (zero("total_after") - zero("total_before")).cast("decimal(18,2)").alias("lines_total_change"),
         )
     )
+
+
+def check_receipts(feed: DataFrame) -> DataFrame:
+    """Every receipt with its header amount, the total of its lines, and how it was delivered.
+
+    ``redelivered``: more than one valid delivery. ``changed``: one of them has another
+    amount than the first. ``late``: the first came on a later date than the sale.
+    Verbatim copies of a delivery change none of these, so they need not be removed.
+    """
+    order = _delivery_order()
+    header = F.struct("terminal_id", F.to_date("transaction_time").alias("sale_date"), "amount", (F.to_date("fetched_at") > F.to_date("transaction_time")).alias("late"))
+    state = valid_deliveries(feed).groupBy("receipt_id").agg(
+        F.min_by(header, order).alias("first"),
+        F.max_by(F.struct("positions"), order).alias("latest"),
+        (F.min(order) < F.max(order)).alias("redelivered"),
+        (F.min("amount") < F.max("amount")).alias("changed"),
+    )
+    totals = explode_positions(state.select("receipt_id", "latest.positions")).groupBy("receipt_id").agg(F.sum("total").alias("line_total"))
+    return state.join(totals, "receipt_id", "left").select(
+        "receipt_id", "first.*", F.coalesce("line_total", F.lit(0)).cast(MONEY).alias("line_total"), "redelivered", "changed"
+    )
+
+
+def audit_report(checks: DataFrame) -> DataFrame:
+    """Receipts per terminal and sale date, with header and line revenue and what is odd about them."""
+    return checks.groupBy("terminal_id", "sale_date").agg(
+        F.count("*").alias("receipts_count"),
+        F.sum("amount").cast(MONEY).alias("header_revenue"),
+        F.sum("line_total").cast(MONEY).alias("line_revenue"),
+        F.count_if(F.col("amount") != F.col("line_total")).alias("mismatched_receipts"),
+        F.count_if("redelivered").alias("redelivered_receipts"),
+        F.count_if("changed").alias("changed_receipts"),
+        F.count_if("late").alias("late_receipts"),
+    )

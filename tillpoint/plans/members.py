@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.operators import customers, feedback, loyalty, members, preorders
+from tillpoint.operators import customers, feedback, identity, loyalty, members, preorders
 from tillpoint.plans.inputs import REPORT_AS_OF, receipts, receipts_and_lines
 from tillpoint.session import scratch_path
 from tillpoint.sources.sinks import store_table, stored
@@ -215,3 +215,20 @@ def member_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     r, l = receipts_and_lines(spark, tables_dir)
     orders = preorders.ingest_preorders(preorders.validate_preorders(t.preorder_payloads, t.guests, t.bot_events, t.menu_catalog))
     return customers.member_profiles(_registered(spark, tables_dir), r, l, orders, feedback.record_feedback(t.bot_events))
+
+
+def unify_customers(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The person behind every loyalty member and till client; the table of persons is stored."""
+    folder = store_dir or scratch_path(spark, "unify_customers")
+    registered = store_table(_registered(spark, tables_dir), f"{folder}/registered")
+    return store_table(identity.unify_customers(registered, Tables(spark, tables_dir).pos_customers), f"{folder}/persons")
+
+
+def referral_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each referrer brought in, beside the gifts paid for it."""
+    return identity.referral_results(
+        Tables(spark, tables_dir).bot_events,
+        _registered(spark, tables_dir),
+        receipts(spark, tables_dir),
+        _referral_credits(spark, tables_dir),
+    )

@@ -323,3 +323,51 @@ LEFT JOIN receipts r ON r.receipt_id = a.receipt_id
 LEFT JOIN store_terminals s ON s.terminal_id = r.terminal_id
 WHERE a.rating BETWEEN 1 AND 3
 """
+
+UNIFY_CUSTOMERS = f"""
+WITH RECURSIVE registered_members AS ({REGISTER_MEMBERS}),
+records AS (
+    SELECT 'member:' || member_id AS record, client_id, phone FROM registered_members
+    UNION ALL SELECT 'client:' || client_id, client_id, phone FROM pos_customers
+),
+suffixes AS (SELECT record, client_id, {_SUFFIX.format(_CANON.format("phone"))} AS suffix FROM records),
+keys AS (
+    SELECT record, 'c' || client_id AS shared FROM suffixes WHERE client_id <> ''
+    UNION SELECT record, 'p' || suffix FROM suffixes WHERE length(suffix) = 10
+),
+links AS (SELECT DISTINCT a.record AS one, b.record AS other FROM keys a JOIN keys b USING (shared)),
+reached AS (
+    SELECT record AS start, record FROM records
+    UNION SELECT start, other FROM reached JOIN links ON reached.record = links.one
+),
+persons AS (SELECT start AS record, min(record) AS person FROM reached GROUP BY start)
+SELECT record, person,
+    count(*) FILTER (record LIKE 'member:%') OVER (PARTITION BY person) AS members,
+    count(*) FILTER (record LIKE 'client:%') OVER (PARTITION BY person) AS clients
+FROM persons
+"""
+
+REFERRAL_RESULTS = f"""
+WITH registered_members AS ({REGISTER_MEMBERS}),
+stored_receipts AS ({INGESTED} SELECT * FROM receipts),
+gifts AS ({REFERRAL_CREDITS}),
+clicks AS (
+    SELECT DISTINCT TRY_CAST(argument AS BIGINT) AS referrer_id, member_id FROM bot_events
+    WHERE action = 'referral_click' AND regexp_full_match(argument, '[0-9]+') AND TRY_CAST(argument AS BIGINT) <> member_id
+),
+referrers AS (
+    SELECT referrer_id FROM clicks UNION SELECT referrer_id FROM registered_members WHERE referrer_id IS NOT NULL
+)
+SELECT referrer_id,
+    (SELECT count(*) FROM clicks c WHERE c.referrer_id = r.referrer_id) AS clicked_members,
+    (SELECT count(*) FROM registered_members m WHERE m.referrer_id = r.referrer_id) AS referred_members,
+    (SELECT count(*) FROM registered_members m WHERE m.referrer_id = r.referrer_id AND m.client_id <> ''
+        AND m.client_id IN (SELECT client_id FROM stored_receipts WHERE client_id IS NOT NULL)) AS buyers,
+    coalesce(revenue, 0) AS revenue,
+    (SELECT count(*) FROM gifts g WHERE g.referrer_id = r.referrer_id) AS gifts
+FROM referrers r LEFT JOIN (
+    SELECT referrer_id, sum(amount) AS revenue
+    FROM (SELECT DISTINCT referrer_id, client_id FROM registered_members WHERE client_id <> '') JOIN stored_receipts USING (client_id)
+    GROUP BY referrer_id
+) USING (referrer_id)
+"""

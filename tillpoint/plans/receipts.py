@@ -62,3 +62,15 @@ def merge_receipt_batch(spark: SparkSession, tables_dir: str, store_dir: str | N
     replaced = store_table(tables.lines().join(batch, "receipt_id", "left_semi"), f"{folder}/replaced_lines")
     merged = tables.merge(batch, batch_lines)
     return ingest.merge_report(merged, replaced, tables.receipts(), tables.lines())
+
+
+def audit_receipt_feed(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Receipts against their lines and deliveries, per terminal and sale date.
+
+    Receipts whose amount differs from the total of their lines are stored with both.
+    """
+    folder = store_dir or scratch_path(spark, "audit_receipt_feed")
+    checks = store_table(ingest.check_receipts(Tables(spark, tables_dir).receipt_feed), f"{folder}/checks")
+    mismatched = checks.where("amount <> line_total").select("receipt_id", "terminal_id", "sale_date", "amount", "line_total")
+    store_table(mismatched, f"{folder}/mismatched")
+    return ingest.audit_report(checks)

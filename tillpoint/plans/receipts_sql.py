@@ -89,3 +89,21 @@ SELECT coalesce(max(transaction_time) + INTERVAL 1 SECOND,
        TIMESTAMP '2026-07-01 00:00:00' + INTERVAL 3 HOUR AS window_end
 FROM receipts
 """
+
+AUDIT_RECEIPT_FEED = INGESTED + r""",
+line_totals AS (SELECT receipt_id, sum(total) AS line_total FROM receipt_lines GROUP BY receipt_id),
+delivered AS (
+    SELECT receipt_id, count(DISTINCT (page_id, page_pos)) AS times, count(DISTINCT amount) AS amounts,
+        CAST(arg_min(fetched_at, (page_id, page_pos)) AS DATE) AS fetched_date
+    FROM valid GROUP BY receipt_id
+)
+SELECT terminal_id, CAST(transaction_time AS DATE) AS sale_date, count(*) AS receipts_count,
+    CAST(sum(amount) AS DECIMAL(18,2)) AS header_revenue,
+    CAST(sum(coalesce(line_total, 0)) AS DECIMAL(18,2)) AS line_revenue,
+    count(*) FILTER (amount <> coalesce(line_total, 0)) AS mismatched_receipts,
+    count(*) FILTER (times > 1) AS redelivered_receipts,
+    count(*) FILTER (amounts > 1) AS changed_receipts,
+    count(*) FILTER (fetched_date > CAST(transaction_time AS DATE)) AS late_receipts
+FROM receipts JOIN delivered USING (receipt_id) LEFT JOIN line_totals USING (receipt_id)
+GROUP BY terminal_id, sale_date
+"""
