@@ -1,31 +1,36 @@
 """Main text of web pages as the maximum-scoring run of words and tags.
 
-A page is read as a sequence in which words score above zero and tags below, with
-weights learned from pages whose markup names the article. One linear scan finds
-the contiguous region with the highest sum. Menus, notices, adverts, forms, scripts
-and comments never count as content, wherever they stand. But a form or a wrapper with
-such a name that holds most of the page's words is left to the scan.
+A page is read as a sequence in which words score above zero and tags below. One linear
+scan finds the contiguous region with the highest sum, and that region is the main text.
+The weights are learned from pages whose markup names the article, read as if all their
+wrappers were plain ``div`` elements, so that they also hold where no name helps.
+
+Elements named as menus, notices, adverts, forms or comments are left out wherever they
+stand. But a form or a wrapper with such a name that holds most of the page's words is
+left to the scan.
 """
 
 from __future__ import annotations
 
 import html
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillpoint.llm.sampling import hashed_sample
+
 #: Labelled pages that the weights are learned from, at most.
 MAX_EXAMPLES = 500
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|iframe|svg)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<(script|style|noscript|template|textarea|title|iframe|svg)\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?][^>]*>"
     r"|[^<]+|<",
     re.S | re.I,
@@ -42,26 +47,30 @@ _ASIDE_WORDS = {
     "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "login", "menu", "modal", "nav",
     "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo", "recommended", "related", "replies",
     "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
-}  # fmt: off
+}
 #: Words that may stand beside them, as in ``comments-area``; ``has-sidebar`` names another element.
 _PLACE_WORDS = {
     "area", "bar", "block", "bottom", "box", "buttons", "container", "form", "icons", "inner", "left", "links", "list",
     "main", "posts", "primary", "right", "secondary", "section", "site", "top", "wrapper",
-}  # fmt: off
+}
 _BLOCKS = {
     "address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset",
     "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "ol", "p", "pre",
     "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
-} | _ASIDES  # fmt: off
+} | _ASIDES
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _ARTICLES = {"article", "main"}
+#: Elements that only group others; they share one weight.
+_WRAPPERS = {"article", "aside", "div", "footer", "form", "header", "main", "nav", "section"}
+#: Costs of a wrapper's tag, in words, to choose from.
+WRAPPER_COSTS = tuple(2.0**i for i in range(8))
 #: Names of readers' comments, which may well be longer than the article.
 _REPLIES = {"comment", "comments", "disqus", "replies"}
 #: Open elements that end where another one begins.
 _ENDED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
     "tr": {"td", "th", "tr"}, **dict.fromkeys(("thead", "tbody", "tfoot"), {"td", "th", "tr", "thead", "tbody", "tfoot"}),
-}  # fmt: off
+}
 
 
 class Element:
@@ -73,12 +82,18 @@ class Element:
 
 
 class Page:
-    """The visible sequence of a page: texts and tags, with blocks and articles."""
+    """The visible sequence of a page: texts and tags, with blocks and articles.
+
+    ``plain`` keeps the asides, as if no element had a telling name. Reading takes time
+    in proportion to the page, however its tags are nested or left open.
+    """
 
-    def __init__(self, source: str) -> None:
+    def __init__(self, source: str, plain: bool = False) -> None:
         self.parts: list[tuple[str, str, int]] = []  # text, tag name, block
         self.articles: list[tuple[int, int]] = []
         self._open: list[Element] = []
+        self._open_blocks: list[int] = []  # their places among the open elements
+        self._open_names: Counter = Counter()
         self._asides: list[Element] = []
         self._block = 0
         open_articles: list[int] = []
@@ -91,12 +106,15 @@ class Page:
             name = name.lower()
             if not closing and name not in _EMPTY:
                 self._end_before(name)
-                if name in _ARTICLES and not (open_articles or self.articles):
+                if name in _ARTICLES and not (open_articles or self.articles or plain):
                     # an aside around the first article was left open, or is none
                     for element in self._open:
                         if element.marks and element.end < 0:
                             element.end, element.around_article = len(self.parts), True
-                marks = self._marks(name, attributes, bool(open_articles))
+                marks = set() if plain else self._marks(name, attributes, bool(open_articles))
+                self._open_names[self._key(name)] += 1
+                if name in _BLOCKS:
+                    self._open_blocks.append(len(self._open))
                 self._open.append(Element(name, marks, len(self.parts)))
                 if marks:
                     self._asides.append(self._open[-1])
@@ -114,35 +132,35 @@ class Page:
         self._end(0)
         self._leave_out_asides()
 
+    def _key(self, name: str) -> str | tuple[str, int]:
+        """What open elements are counted by: inline ones belong to the block around them."""
+        return name if name in _BLOCKS else (name, len(self._open_blocks))
+
     def _end(self, depth: int) -> None:
-        """End the open elements from ``depth`` on."""
-        for element in self._open[depth:]:
+        """End the open elements from ``depth`` on, the last one first."""
+        while len(self._open) > depth:
+            element = self._open.pop()
+            if element.name in _BLOCKS:
+                self._open_blocks.pop()
+            self._open_names[self._key(element.name)] -= 1
             if element.marks:
                 self._block += 1
                 if element.end < 0:
                     element.end = len(self.parts)
-        del self._open[depth:]
 
     def _close(self, name: str) -> None:
         """End the last open element of that name and all inside; an inline one ends no block."""
-        for depth in range(len(self._open) - 1, -1, -1):
-            inner = self._open[depth].name
-            if inner == name:
-                return self._end(depth)
-            if name not in _BLOCKS and inner in _BLOCKS:
-                return None
-        return None
+        if self._open_names[self._key(name)]:
+            depth = len(self._open) - 1
+            while self._open[depth].name != name:
+                depth -= 1
+            self._end(depth)
 
     def _end_before(self, name: str) -> None:
         """End the elements without end tag that cannot hold an element ``name``."""
         ended = _ENDED_BY.get(name, set()) | ({"p"} if name in _BLOCKS else set())
-        while ended:
-            depth = len(self._open) - 1
-            while depth >= 0 and self._open[depth].name not in _BLOCKS:
-                depth -= 1
-            if depth < 0 or self._open[depth].name not in ended:
-                return
-            self._end(depth)
+        while ended and self._open_blocks and self._open[self._open_blocks[-1]].name in ended:
+            self._end(self._open_blocks[-1])
 
     @staticmethod
     def _marks(name: str, attributes: str, in_article: bool) -> set[str]:
@@ -167,32 +185,47 @@ class Page:
         """Drop the parts of asides, but not of large wrappers."""
         if not self._asides:
             return
-        hidden = bytearray(len(self.parts))
-
-        def hide(element: Element) -> None:
-            hidden[element.start : element.end] = b"\1" * (element.end - element.start)
-
-        wrappers = []
-        for element in self._asides:
-            if element.marks != {"<form>"} and any(m[0] == "<" for m in element.marks):
-                hide(element)
-            else:
-                wrappers.append(element)
+        wrappers = [e for e in self._asides if e.marks == {"<form>"} or not any(m[0] == "<" for m in e.marks)]
+        named = set(map(id, wrappers))
+        asides = [e for e in self._asides if id(e) not in named]
+        hidden = self._inside(asides)
         if wrappers:
-            words = [0]
+            words, titles = [0], [0]
             for (text, name, _), out in zip(self.parts, hidden, strict=True):
                 words.append(words[-1] + (0 if out or name else len(text.split())))
+                titles.append(titles[-1] + (name == "h1"))
             for element in wrappers:
                 large = 2 * (words[element.end] - words[element.start]) > words[-1]
-                titled = any(name == "h1" for _, name, _ in self.parts[element.start : element.end]) if large and element.marks & _REPLIES else True
+                titled = titles[element.end] > titles[element.start] or not element.marks & _REPLIES
                 if not (large and titled and (element.around_article or not self.articles)):
-                    hide(element)
+                    asides.append(element)
+            hidden = self._inside(asides)
         places = [0]
         for out in hidden:
             places.append(places[-1] + (not out))
         self.parts = [part for part, out in zip(self.parts, hidden, strict=True) if not out]
         self.articles = [(places[a], places[b]) for a, b in self.articles if places[a] < places[b]]
 
+    def _inside(self, elements: list[Element]) -> list[bool]:
+        """Whether each part stands in one of the elements."""
+        steps = [0] * (len(self.parts) + 1)
+        for element in elements:
+            if element.end > element.start:
+                steps[element.start] += 1
+                steps[element.end] -= 1
+        return [depth > 0 for depth in accumulate(steps[:-1])]
+
+    def region(self, weights: dict[str, float]) -> tuple[int, int]:
+        """Bounds of the best region, widened to whole blocks."""
+        start, end = best_region([_score(text, name, weights) for text, name, _ in self.parts])
+        if start < end:
+            first, last = self.parts[start][2], self.parts[end - 1][2]
+            while start and self.parts[start - 1][2] == first:
+                start -= 1
+            while end < len(self.parts) and self.parts[end][2] == last:
+                end += 1
+        return start, end
+
     def text(self, start: int, end: int) -> str:
         """Blocks from ``start`` to ``end``, with single spaces inside."""
         blocks: dict[int, list[str]] = {}
@@ -215,51 +248,55 @@ def best_region(scores: list[float]) -> tuple[int, int]:
     return region
 
 
+def _score(text: str, name: str, weights: dict[str, float]) -> float:
+    if not name:
+        return len(text.split()) * weights[""]
+    return weights.get("div" if name in _WRAPPERS else name, weights.get("*", -1.0))
+
+
 def main_text(source: str | None, weights: dict[str, float]) -> str:
-    """The best region's text, widened to its blocks and to the article around it."""
+    """The text of the best region."""
     page = Page(source or "")
-    other = weights.get("*", -1.0)
-    scores = [len(text.split()) * weights[""] if text and not name else weights.get(name, other) for text, name, _ in page.parts]
-    start, end = best_region(scores)
-    if start == end:
-        return ""
-    around = [a for a in page.articles if a[0] < end and a[1] > start]
-    if around:
-        start, end = min(start, *(a for a, _ in around)), max(end, *(b for _, b in around))
-    first, last = page.parts[start][2], page.parts[end - 1][2]
-    while start and page.parts[start - 1][2] == first:
-        start -= 1
-    while end < len(page.parts) and page.parts[end][2] == last:
-        end += 1
-    return page.text(start, end)
+    return page.text(*page.region(weights))
 
 
 def learn_weights(pages: DataFrame, html_column: str = "html") -> dict[str, float]:
     """Weights from pages whose markup names one article, the rest being other text.
 
-    A word's weight and a tag's are their log-odds of standing inside the article,
-    kept above and below zero. At most ``MAX_EXAMPLES`` pages, chosen by hash.
+    A word weighs 1. A tag costs up to 2 words, by the share of its kind that stands
+    outside articles. A wrapper costs what makes the scan find most articles; of several
+    such costs, the middle one. At most ``MAX_EXAMPLES`` pages, chosen by hash.
     """
-    source = F.col(html_column)
-    labelled = pages.where(source.rlike(r"(?i)<(article|main)\b")).select(source.alias("html"))
-    chosen = labelled.orderBy(F.xxhash64("html")).limit(MAX_EXAMPLES)
-    counts = {(r.name, r.inside): r.n for r in chosen.mapInPandas(_count, "name string, inside boolean, n long").groupBy("name", "inside").agg(F.sum("n").alias("n")).collect()}
-    totals = [sum(n for (_, inside), n in counts.items() if inside == side) or 1 for side in (False, True)]
-    odds = {name: math.log((counts.get((name, True), 0) + 1) / totals[1]) - math.log((counts.get((name, False), 0) + 1) / totals[0]) for name, _ in counts}
-    weights = {name: min(-0.2, max(-5.0, value)) for name, value in odds.items() if name}
-    return weights | {"": max(0.2, odds.get("", 1.0)), "*": -1.0}
-
-
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Words and tags inside and outside the articles."""
-    counts: Counter = Counter()
+    labelled = pages.where(F.col(html_column).rlike(r"(?i)<(article|main)\b")).select(F.col(html_column).alias("html"))
+    chosen = hashed_sample(labelled, "html", MAX_EXAMPLES, "labelled-pages")
+    counts = chosen.mapInPandas(_count_tags, "name string, inside long, n long").groupBy("name").agg(F.sum("inside"), F.sum("n")).collect()
+    weights = {name: -max(0.1, 2 * (1 - inside / n)) for name, inside, n in counts} | {"": 1.0, "*": -1.0}
+
+    def count_found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: Counter = Counter()
+        for batch in batches:
+            for source in batch["html"]:
+                page = Page(source, plain=True)
+                if len(page.articles) == 1:
+                    want = page.text(*page.articles[0])
+                    found.update(c for c in WRAPPER_COSTS if page.text(*page.region(weights | {"div": -c})) == want)
+        yield pd.DataFrame(list(found.items()), columns=["cost", "n"])
+
+    found = {r[0]: r[1] for r in chosen.mapInPandas(count_found, "cost double, n long").groupBy("cost").agg(F.sum("n")).collect()}
+    best = [c for c in WRAPPER_COSTS if found.get(c, 0) == max(found.values(), default=0)]
+    return weights | {"div": -best[len(best) // 2]}
+
+
+def _count_tags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Tags of each name, and those of them inside an article."""
+    total, inside = Counter(), Counter()
     for batch in batches:
         for source in batch["html"]:
-            page = Page(source)
-            for i, (text, name, _) in enumerate(page.parts):
-                inside = any(a <= i < b for a, b in page.articles)
-                counts[name, inside] += len(text.split()) if text and not name else bool(name)
-    yield pd.DataFrame([(name, inside, n) for (name, inside), n in counts.items()], columns=["name", "inside", "n"])
+            page = Page(source, plain=True)
+            total.update(name for _, name, _ in page.parts if name)
+            for start, end in page.articles[:1]:
+                inside.update(name for _, name, _ in page.parts[start:end] if name)
+    yield pd.DataFrame([(name, inside[name], n) for name, n in total.items()], columns=["name", "inside", "n"])
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", html_column: str = "html", keep: tuple[str, ...] = ("url",)) -> DataFrame:

@@ -19,6 +19,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillpoint.llm.sampling import hashed_sample
+
 KINDS = ("email", "ip", "card", "phone")
 #: Texts with digits that the trees are fitted on, at most.
 MAX_EXAMPLES = 2000
@@ -235,8 +237,7 @@ def fit_trees(texts: DataFrame):
     above the threshold, which is at least even odds. Numbers near a word such as
     "phone" are no such examples, as they may well be personal.
     """
-    with_digits = texts.where(F.col("text").rlike("[0-9]")).select("text")
-    chosen = with_digits.orderBy(F.xxhash64("text")).limit(MAX_EXAMPLES)
+    chosen = hashed_sample(texts.where(F.col("text").rlike("[0-9]")), "text", MAX_EXAMPLES, "texts-with-numbers")
     parts = []
     for form in PLAIN:
         spans = _places(F.split("text", form.pattern), F.regexp_extract_all("text", F.lit(form.pattern), 0))

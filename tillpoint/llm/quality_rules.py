@@ -20,7 +20,7 @@ BOILERPLATE = (
     "enable javascript", "javascript is disabled", "subscribe to our newsletter", "sign up for our newsletter",
     "privacy policy", "terms of use", "terms and conditions", "terms of service", "skip to content", "skip to main content",
     "back to top", "click here to", "share on facebook", "share on twitter", "log in to comment", "read more...",
-)  # fmt: off
+)
 
 
 def quality_rules(
