@@ -2,7 +2,7 @@
 
 import random
 
-from tillpoint.llm.url_filter import filter_urls
+from tillpoint.llm.url_filter import filter_urls, fit_url_model
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -34,3 +34,10 @@ def test_models_separate_unseen_urls(spark):
     unseen = [(i, make(bad if i % 2 else good).replace("example", "other")) for i in range(200)]
     got = filter_urls(spark.createDataFrame(unseen, "page_id long, url string"), {}, examples).collect()
     assert sum((r.verdict == "block") == bool(r.page_id % 2) for r in got) >= 190
+
+
+def test_models_count_every_example(spark):
+    urls = [(f"http://h{i}.example.com/{i}", i % 2 == 1) for i in range(10_000)]  # invented hosts
+    model = fit_url_model(spark.createDataFrame(urls + urls[:50], "url string, rejected boolean"))
+    characters = [sum(len(u) - len("http://") + 2 for u, bad in urls if bad == kind) for kind in (False, True)]
+    assert model.totals == characters
