@@ -7,7 +7,7 @@ import hashlib
 import random
 import re
 
-from tillpoint.llm.personal_data import find_personal_data, redact_personal_data
+from tillpoint.llm.personal_data import count_examples, find_personal_data, redact_personal_data
 
 
 def luhn(digits):
@@ -70,3 +70,11 @@ def test_national_numbers_among_dates_and_orders(spark):
     rows = {r.doc_id: r for r in find_personal_data(docs).collect()}
     assert [rows[300 + i].spans for i in range(3)] == ["phone:5:16", "phone:7:21", "email:6:36"]
     assert sum(rows[i].n_added for i in range(300)) == 0
+
+
+def test_trees_learn_from_the_spans_of_all_texts(spark):
+    texts = [f"text{i} by someone{i}@mail.example.com" for i in range(5000)]
+    examples = count_examples(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    # other numbers: each first word, and the 4990 in them that have two digits or more
+    assert {label: sum(e.spans for e in examples if e.label == label) for label in (0.0, 1.0)} == {0.0: 9990, 1.0: 5000}
+    assert len(examples) < 100
