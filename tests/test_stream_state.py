@@ -111,5 +111,6 @@ def test_each_alert_is_written_once(spark, tmp_path):
     alert.release()
     alert(spark.createDataFrame([rate(10, day(30), 5)], EVENTS), 4)
     assert counts == [0, 0, 3, 3]
+    assert [sorted(r.event_id for r in store.low_rated.batch(i).collect()) for i in (0, 1, 2)] == [[], [], [2, 4, 6]]
     written = [(r.event_id, r.rating, r.store_name) for r in store.outbox().orderBy("event_id").collect()]
     assert written == [(2, 2, "Main street"), (4, 1, "Unknown"), (6, 2, "Main street"), (9, 1, "Unknown")]

@@ -103,7 +103,16 @@ def low_rating_alerts(
     id), the cashier and the receipt's line texts; a receipt that is not
     stored gives 'Unknown' labels and no lines.
     """
-    alerts = rated_comments(bot_events).filter(F.col("rating").between(1, max_rating))
+    return describe_alerts(low_rated_comments(bot_events, max_rating), receipts, lines, stores)
+
+
+def low_rated_comments(bot_events: DataFrame, max_rating: int = MAX_ALERT_RATING) -> DataFrame:
+    """The comments whose rating is ``max_rating`` or less."""
+    return rated_comments(bot_events).filter(F.col("rating").between(1, max_rating))
+
+
+def describe_alerts(alerts: DataFrame, receipts: DataFrame, lines: DataFrame, stores: DataFrame) -> DataFrame:
+    """``low_rated_comments`` with the store, the cashier and the lines of their receipts."""
     ids = alerts.select("receipt_id").distinct()
     heads = receipts.join(ids, "receipt_id", "left_semi").select(
         "receipt_id", "terminal_id", "cashier_name"

@@ -40,6 +40,7 @@ ALERTS = (
 RATINGS = "event_id bigint, event_time timestamp_ntz, receipt_id string, member_id bigint, rating int"
 COMMENTS = "event_id bigint, event_time timestamp_ntz, receipt_id string, member_id bigint, argument string"
 SEEN = "event_id bigint"
+LOW_RATED = "event_id bigint, receipt_id string, member_id bigint, rating int, comment string"
 CLOCK = "newest timestamp_ntz"
 WEATHER_LOG = (
     "station_id string, recorded_at timestamp_ntz, temperature decimal(5,2), "
@@ -73,6 +74,7 @@ class AlertStore:
         self.seen = KeyedState(spark, root, "seen_comments", SEEN, ["event_id"], buckets=buckets)
         self.held = BatchTable(spark, root, "held_comments", COMMENTS)
         self.clock = BatchTable(spark, root, "clock", CLOCK)
+        self.low_rated = BatchTable(spark, root, "low_rated", LOW_RATED)
         self.alerts = BatchTable(spark, root, "alerts", ALERTS)
         self.released = BatchTable(spark, root, "released", COMMENTS)
         self.last_alerts = BatchTable(spark, root, "last_alerts", ALERTS)
@@ -133,7 +135,9 @@ class AlertBatch:
         ratings = self.store.ratings.read(before, self.store.ratings.buckets_of(comments))
         ratings = ratings.join(comments.select("receipt_id", "member_id").distinct(), ["receipt_id", "member_id"], "left_semi")
         log = ratings.withColumn("action", F.lit("rate")).unionByName(comments.withColumn("action", F.lit("comment")), allowMissingColumns=True)
-        return feedback.low_rating_alerts(log, self.receipts, self.lines, self.stores)
+        # stored first: so their size is known, and the few of a batch are sent to the receipts and lines, not these to them
+        self.store.low_rated.write(feedback.low_rated_comments(log), before - 1)
+        return feedback.describe_alerts(self.store.low_rated.batch(before - 1), self.receipts, self.lines, self.stores)
 
 
 def start_low_rating_alerts(
