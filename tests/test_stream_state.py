@@ -62,6 +62,18 @@ def test_a_batch_reads_only_the_buckets_of_its_receipts(spark, tmp_path):
     assert store.lines().where("receipt_id = 'r7'").count() == 3
 
 
+def test_receipts_are_read_without_their_positions(spark, tmp_path):
+    store = ReceiptStore(spark, str(tmp_path), buckets=2)
+    store.create()
+    batch = ReceiptIngestBatch(store)
+    batch(spark.createDataFrame([delivery(5, "r1", 2), delivery(6, "r2", 1)], FEED), 0)
+    batch(spark.createDataFrame([delivery(4, "r1", 1, items=3), delivery(7, "r2", 3, items=2)], FEED), 1)  # an earlier page comes late
+    receipts = store.receipts()
+    assert {r.receipt_id: r.transaction_time.day for r in receipts.collect()} == {"r1": 1, "r2": 1}
+    assert {r.receipt_id: r["count"] for r in store.lines().groupBy("receipt_id").count().collect()} == {"r1": 1, "r2": 2}
+    assert "positions" not in receipts._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]
+
+
 PERKS = [(1, "Guest", False, 4, "Cookie"), (1, "Guest", False, 7, "Tea"), (1, "Guest", False, 10, "Cake"), (2, "Top", True, None, None)]
 MEMBERS = "member_id bigint, client_id string, loyalty_level int, visits_count int"
 

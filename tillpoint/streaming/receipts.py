@@ -6,8 +6,10 @@ Each micro-batch is handled in ``foreachBatch`` with replay-safe per-batch
 tables (see ``tillpoint.streaming.store``):
 
 * ``receipts``: per id, the header of the first valid delivery and the positions of
-  the last one. A batch reads only the buckets of the ids it brings. Ids are recognised
-  however late they return, as the state never expires.
+  the last one. A batch writes those among its own deliveries, and readers take the
+  first and last over all batches. Of the receipts before, a batch reads only the ids, in
+  the buckets of the ids it brings. Ids are recognised however late they return, as the
+  state never expires.
 * ``rejects``: deliveries without an id or a readable time.
 * ``visits``: per POS client, how many receipts there are and when the latest was. A
   batch adds its new receipts to the counts, so none is read or counted again.
@@ -67,7 +69,7 @@ class ReceiptStore:
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
         self.root = root
-        self.state = KeyedState(spark, root, "receipts", RECEIPTS, ["receipt_id"], buckets=buckets)
+        self.state = KeyedState(spark, root, "receipts", RECEIPTS, ["receipt_id"], buckets=buckets, merge=first_and_last)
         self.visits = KeyedState(spark, root, "visits", VISITS, ["client_id"], buckets=buckets)
         self.client_receipts = KeyedState(
             spark, root, "client_receipts", CLIENT_RECEIPTS, ["client_id", "receipt_id"], buckets=buckets
@@ -133,8 +135,8 @@ class ReceiptIngestBatch:
                 batch_id,
             )
             valid = parsed.filter(F.col("reject_reason").isNull())
-            old = store.state.read(batch_id, store.state.buckets_of(valid))
-            store.state.write(merge_deliveries(old, valid), batch_id)
+            known = store.state.known_keys(batch_id, store.state.buckets_of(valid))
+            store.state.write(brought_receipts(store.state, known, valid), batch_id)
         finally:
             parsed.unpersist()
 
@@ -170,30 +172,39 @@ class ReceiptIngestBatch:
         store.tasks.write(loyalty.schedule_tasks(loyalty.number_visits(theirs, touched), members), batch_id)
 
 
-def merge_deliveries(old: DataFrame, valid: DataFrame) -> DataFrame:
-    """New state of every id among some valid deliveries, given the ids' ``old`` state.
+def first_and_last(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per receipt from those of several batches: the earliest header, the latest positions."""
+    header = F.struct("first_delivery", *ingest.HEADER_FIELDS[1:], "is_new")
+    return (
+        rows.groupBy(*keys)
+        .agg(
+            F.min_by(header, "first_delivery").alias("first"),
+            F.max_by(F.struct("last_delivery", "positions"), "last_delivery").alias("last"),
+            F.max(BATCH_COLUMN).alias(BATCH_COLUMN),
+        )
+        .select(*keys, "first.*", "last.*", BATCH_COLUMN)
+    )
+
 
-    The earliest delivery gives the header and the latest the positions.
+def brought_receipts(state: KeyedState, known: DataFrame, valid: DataFrame) -> DataFrame:
+    """The receipts of some valid deliveries; those whose id is not ``known`` are new.
+
+    The earliest delivery gives the header and the latest the positions. Deliveries and
+    known ids move once, to their buckets.
     """
-    order = F.struct("page_id", "page_pos")
+    deliveries = valid.select(F.struct("page_id", "page_pos").alias("delivery"), *ingest.HEADER_FIELDS, "positions")
+    rows = state.by_bucket(deliveries.unionByName(known.select("receipt_id"), allowMissingColumns=True))
     header = [F.col(c) for c in ingest.HEADER_FIELDS[1:]]
-    brought = valid.groupBy("receipt_id").agg(
-        F.min_by(F.struct(order.alias("first_delivery"), *header), order).alias("first"),
-        F.max_by(F.struct(order.alias("last_delivery"), "positions"), order).alias("last"),
-    )
-    stored = old.select(
-        "receipt_id",
-        F.struct("first_delivery", *header).alias("old_first"),
-        F.struct("last_delivery", "positions").alias("old_last"),
+    return (
+        rows.groupBy("bucket", "receipt_id")
+        .agg(
+            F.min_by(F.struct(F.col("delivery").alias("first_delivery"), *header), "delivery").alias("first"),
+            F.max_by(F.struct(F.col("delivery").alias("last_delivery"), "positions"), "delivery").alias("last"),
+            F.every(F.col("delivery").isNotNull()).alias("is_new"),
+        )
+        .where("first is not null")
+        .select("bucket", "receipt_id", "first.*", "last.*", "is_new")
     )
-    keeps_first = F.col("old_first.first_delivery") <= F.col("first.first_delivery")
-    keeps_last = F.col("old_last.last_delivery") > F.col("last.last_delivery")
-    return brought.join(stored, "receipt_id", "left").select(
-        "receipt_id",
-        F.when(keeps_first, F.col("old_first")).otherwise(F.col("first")).alias("first"),
-        F.when(keeps_last, F.col("old_last")).otherwise(F.col("last")).alias("last"),
-        F.col("old_first").isNull().alias("is_new"),
-    ).select("receipt_id", "first.*", "last.*", "is_new")
 
 
 def start_receipt_ingest(

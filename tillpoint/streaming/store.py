@@ -13,6 +13,8 @@ every key, in buckets, so that a batch reads only the buckets of its own keys.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
@@ -79,6 +81,9 @@ class KeyedState:
     stream has run, and no merge rewrites keys that did not change since the last of its
     kind. Which folders hold the state before a batch follows from its number, so a
     replayed batch reads and writes what it did before. Merged folders are left in place.
+
+    ``merge`` gives the state of a key from the rows of several batches, if that is not
+    simply the latest: it takes the rows and the columns to group them by.
     """
 
     def __init__(
@@ -91,6 +96,7 @@ class KeyedState:
         bucket_by: str | None = None,
         buckets: int = 64,
         fan_in: int = 8,
+        merge: Callable[[DataFrame, list[str]], DataFrame] | None = None,
     ):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/{name}"
@@ -100,6 +106,7 @@ class KeyedState:
         self.bucket_by = bucket_by or keys[0]
         self.buckets = buckets
         self.fan_in = fan_in
+        self.merge = merge
 
     def bucket(self) -> Column:
         """The bucket of a row, by its ``bucket_by`` column."""
@@ -114,24 +121,35 @@ class KeyedState:
         folders = self._folders(0, self.batches() if before is None else before)
         return self._latest(folders, buckets).select(*self.schema.names)
 
+    def known_keys(self, before: int, buckets: list[int]) -> DataFrame:
+        """The keys in some buckets before a batch, each once or several times."""
+        return self._open(self._folders(0, before)).where(F.col("bucket").isin(buckets)).select(*self.keys)
+
+    def by_bucket(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their ``bucket``, moved to where ``write`` needs them."""
+        return rows.withColumn("bucket", self.bucket()).repartition("bucket")
+
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
         return self._open([self._folder(0, batch_id)]).select(*self.schema.names)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Set the rows of one batch's changed keys, and merge the folders that are due."""
-        changed = rows.select(*self.schema.names, F.lit(batch_id).cast("long").alias(BATCH_COLUMN), self.bucket().alias("bucket"))
-        self._save(changed, self._folder(0, batch_id))
+        """Set the rows of one batch's changed keys, and merge the folders that are due.
+
+        Rows that come from ``by_bucket`` and kept their ``bucket`` are not moved again.
+        """
+        placed = rows if "bucket" in rows.columns else self.by_bucket(rows.select(*self.schema.names))
+        self._save(placed.select(*self.schema.names, F.lit(batch_id).cast("long").alias(BATCH_COLUMN), "bucket"), self._folder(0, batch_id))
         level = 1
         while (batch_id + 1) % self.fan_in**level == 0:
             begin = batch_id + 1 - self.fan_in**level
             parts = [self._folder(level - 1, begin + i * self.fan_in ** (level - 1)) for i in range(self.fan_in)]
-            self._save(self._latest(parts, None), self._folder(level, begin))
+            self._save(self._latest(parts, None).repartition("bucket"), self._folder(level, begin))
             level += 1
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        # one task per bucket, so that a bucket is one file
-        rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        # with one task per bucket, a bucket is one file
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(folder)
 
     def _folder(self, level: int, begin: int) -> str:
         """Changes of ``fan_in ** level`` batches from ``begin`` on."""
@@ -160,6 +178,8 @@ class KeyedState:
             rows = rows.where(F.col("bucket").isin(buckets))
         if len(folders) < 2:
             return rows
+        if self.merge is not None:
+            return self.merge(rows, ["bucket", *self.keys]).select(*self.stored_schema.names)
         rest = [c for c in self.stored_schema.names if c not in (*self.keys, "bucket")]
         newest = rows.groupBy("bucket", *self.keys).agg(F.max_by(F.struct(*rest), BATCH_COLUMN).alias("row"))
         return newest.select(*[c if c in (*self.keys, "bucket") else F.col(f"row.{c}").alias(c) for c in self.stored_schema.names])
