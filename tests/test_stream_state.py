@@ -5,9 +5,9 @@ import random
 from decimal import Decimal
 from pathlib import Path
 
-from tillpoint.operators import loyalty
+from tillpoint.operators import ingest, loyalty
 from tillpoint.streaming.events import AlertBatch, AlertStore
-from tillpoint.streaming.receipts import ReceiptIngestBatch, ReceiptStore
+from tillpoint.streaming.receipts import ReceiptIngestBatch, ReceiptStore, brought_receipts
 from tillpoint.streaming.store import KeyedState
 
 
@@ -74,6 +74,16 @@ def test_receipts_are_read_without_their_positions(spark, tmp_path):
     assert "positions" not in receipts._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]
 
 
+def test_a_batch_moves_its_deliveries_once(spark, tmp_path):
+    store = ReceiptStore(spark, str(tmp_path), buckets=2)
+    feed = spark.createDataFrame([delivery(1, "r1", 1), delivery(2, "r2", 1), delivery(3, "r2", 2)], FEED)
+    known = spark.createDataFrame([("r1",), ("r1",), ("r9",)], "receipt_id string")
+    rows = brought_receipts(store.state, known, ingest.valid_deliveries(feed))
+    assert {(r.receipt_id, r.is_new) for r in rows.collect()} == {("r1", False), ("r2", True)}
+    assert rows._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    assert rows._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 PERKS = [(1, "Guest", False, 4, "Cookie"), (1, "Guest", False, 7, "Tea"), (1, "Guest", False, 10, "Cake"), (2, "Top", True, None, None)]
 MEMBERS = "member_id bigint, client_id string, loyalty_level int, visits_count int"
 
