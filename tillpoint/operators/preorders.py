@@ -204,10 +204,11 @@ def route_to_shifts(orders: DataFrame, intervals: DataFrame, time_col: str = "cr
     """Recipients of each order, given the ``shift_intervals``.
 
     Shift intervals are cut into calendar days (clamped to the orders' date
-    range) and equi-joined on (terminal, day), then filtered to the exact
-    interval; a busy terminal therefore never pairs all its orders with all its
-    shifts. Without recipients an order gets one fallback row with a null
-    recipient.
+    range) and equi-joined on (terminal, day) and the exact interval; a busy
+    terminal therefore never pairs all its orders with all its shifts. The join
+    itself gives the result, so that the recipients, far more than orders or
+    shifts at busy terminals, are never shuffled. Without recipients an order gets
+    one fallback row with a null recipient.
     """
     day_range = orders.agg(
         F.min(F.to_date(time_col)).alias("lo"), F.max(F.to_date(time_col)).alias("hi")
@@ -215,26 +216,24 @@ def route_to_shifts(orders: DataFrame, intervals: DataFrame, time_col: str = "cr
     lo, hi = day_range.select("lo").scalar(), day_range.select("hi").scalar()
     first_day = F.greatest(F.coalesce(F.to_date("start"), lo), lo)
     last_day = F.least(F.coalesce(F.to_date("end"), hi), hi)
-    by_day = intervals.filter(first_day <= last_day).select(
-        "member_id",
-        "terminal_id",
-        "start",
-        "end",
-        F.explode(F.sequence(first_day, last_day)).alias("day"),
-    )
-    keyed = orders.select("order_id", "terminal_id", F.col(time_col).alias("_t")).withColumn(
-        "day", F.to_date("_t")
+    by_day = (
+        intervals.select("member_id", "terminal_id", "start", "end")
+        .distinct()
+        .filter(first_day <= last_day)
+        .select(
+            F.col("member_id").alias("recipient_id"),
+            F.col("terminal_id").alias("_terminal"),
+            "start",
+            "end",
+            F.explode(F.sequence(first_day, last_day)).alias("_day"),
+        )
     )
+    keyed = orders.select("order_id", "terminal_id", F.col(time_col).alias("_t"), F.to_date(time_col).alias("day"))
     inside = (F.col("start").isNull() | (F.col("start") <= F.col("_t"))) & (
         F.col("end").isNull() | (F.col("_t") < F.col("end"))
     )
-    recipients = (
-        keyed.join(by_day, ["terminal_id", "day"])
-        .filter(inside)
-        .select("order_id", F.col("member_id").alias("recipient_id"))
-        .distinct()
-    )
-    return orders.select("order_id").join(recipients, "order_id", "left").select(
+    on_shift = (F.col("terminal_id") == F.col("_terminal")) & (F.col("day") == F.col("_day")) & inside
+    return keyed.join(by_day, on_shift, "left").select(
         "order_id", "recipient_id", F.col("recipient_id").isNull().alias("is_fallback")
     )
 
