@@ -17,6 +17,8 @@ from tillpoint.functions.clock import wall_clock
 from tillpoint.functions.maps import last_value_per_key
 from tillpoint.operators.events import actions
 from tillpoint.operators.members import CHECKPOINTS, effective_levels, loyalty_cards, perk_table
+from tillpoint.session import scratch_path
+from tillpoint.sources.sinks import store_table
 
 FEEDBACK_EVERY = 5
 FEEDBACK_DELAY_MINUTES = 15
@@ -445,14 +447,11 @@ def replay_members(
         F.col("visits_count").alias("_mig_visits"),
         "migrated_at",
     )
-    matched = _client_receipts(receipts).join(
-        members.filter(F.col("client_id").isNotNull() & (F.col("client_id") != "")).select(
-            "member_id", "client_id"
-        ),
-        "client_id",
-    )
+    # the time of migration comes along with the member, so that a task sums up the visits it joins and only sums are shuffled
+    clients = members.filter(F.col("client_id").isNotNull() & (F.col("client_id") != "")).select("member_id", "client_id")
     counted = (
-        matched.join(migrated.select("member_id", "migrated_at"), "member_id", "left")
+        _client_receipts(receipts)
+        .join(clients.join(migrated.select("member_id", "migrated_at"), "member_id", "left"), "client_id")
         .groupBy("member_id")
         .agg(
             F.count_if(F.col("migrated_at").isNull() | (F.col("transaction_time") > F.col("migrated_at"))).alias("n"),
@@ -470,7 +469,10 @@ def replay_members(
             (F.coalesce("_mig_visits", "visits_count", F.lit(0)) + F.col("new_visits")).cast("int"),
         )
         .withColumn("last_visit", F.greatest(F.to_date("latest"), F.col("last_visit")))
+        .drop("_mig_level", "_mig_visits", "migrated_at", "n", "latest")
     )
+    # stored, as rewards and inventories read it several times and would count all visits anew each time
+    state = store_table(state, scratch_path(state.sparkSession, "replayed-visits"))
     grants = grant_rewards(
         state.select("member_id", "new_visits").join(primary_members(members), "member_id", "left_semi"),
         state.select("member_id", "visits_count"),
