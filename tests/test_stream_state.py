@@ -104,6 +104,24 @@ def test_visit_notices(spark):
     }
 
 
+def test_numbering_moves_each_visit_once(spark):
+    receipts = spark.createDataFrame(
+        [("a", "c1", dt.datetime(2026, 3, 1, 9)), ("b", "c1", dt.datetime(2026, 3, 20, 9)), ("z", "nobody", dt.datetime(2026, 3, 3, 9))],
+        "receipt_id string, client_id string, transaction_time timestamp_ntz",
+    )
+    members = spark.createDataFrame([(1, "c1", 1, 2), (2, "c1", 1, None), (3, None, 2, 7)], MEMBERS)
+    sent = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many members
+    try:
+        visits = loyalty.number_visits(receipts, members)
+        plan = visits._jdf.queryExecution().executedPlan().initialPlan().toString()
+        assert {(r.member_id, r.receipt_id, r.visit_no) for r in visits.collect()} == {(1, "a", 3), (1, "b", 4), (2, "a", 1), (2, "b", 2)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", sent)
+    # the visits, the counts to their weeks, clients and back, and the members
+    assert plan.count("Exchange hashpartitioning") == 5
+
+
 EVENTS = "event_id bigint, event_time timestamp_ntz, member_id bigint, action string, argument string, receipt_id string, rating int"
 
 

@@ -3,7 +3,7 @@
 A receipt is a visit of every member whose POS client id equals the receipt's
 (non-empty) client id. Visit numbers continue each member's opening count in
 sale-time order. Numbering uses ``sequence_numbers``: a running count split by
-day, so one very active member never puts all of its receipts into one task.
+week, so one very active member never puts all of its receipts into one task.
 """
 
 from __future__ import annotations
@@ -23,15 +23,20 @@ from tillpoint.sources.sinks import store_table
 FEEDBACK_EVERY = 5
 FEEDBACK_DELAY_MINUTES = 15
 TASK_TYPES = ("visit", "feedback")
+#: Neighbouring pages of the receipt feed in which a client's visits are counted together.
+PAGES_COUNTED = 100_000
 
 
 def sequence_numbers(
-    df: DataFrame, keys: list[str], order: list[Column], bucket: Column, name: str = "seq"
+    df: DataFrame, keys: list[str], order: list[Column], bucket: Column, name: str = "seq", facts: DataFrame | None = None
 ) -> DataFrame:
     """1-based position of each row within its key in the given order.
 
-    ``bucket`` must never decrease along ``order`` (for example the day of a
-    timestamp ordered by time). Rows are counted per (key, bucket) with
+    ``facts`` are joined by key: a key without any is left out, and one with several
+    has its rows once for each. They go to the counts, so that rows move only once.
+
+    ``bucket`` must never decrease along ``order`` (for example the week of a
+    timestamp ordered by time), and should hold many rows of a key. Rows are counted per (key, bucket) with
     map-side combining; a running sum over those counts gives each bucket's
     offset (one row per key and bucket); a row number inside each
     (key, bucket) completes the position. The only window that sees raw rows
@@ -43,6 +48,8 @@ def sequence_numbers(
     offsets = counts.select(
         *keys, "_bucket", F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_offset")
     )
+    if facts is not None:
+        offsets = offsets.join(facts, keys)
     inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     return (
         tagged.withColumn("_inside", F.row_number().over(inside))
@@ -71,13 +78,13 @@ def number_visits(receipts: DataFrame, members: DataFrame) -> DataFrame:
     client id gets the visit; its number is the member's opening count plus
     the receipt's rank among that member's receipts by (time, receipt id).
     """
-    matched = _client_receipts(receipts).join(_member_clients(members), "client_id")
     numbered = sequence_numbers(
-        matched,
-        ["member_id"],
+        _client_receipts(receipts),
+        ["client_id"],
         [F.col("transaction_time"), F.col("receipt_id")],
-        F.to_date("transaction_time"),
+        F.trunc(F.to_date("transaction_time"), "week"),
         "rank",
+        _member_clients(members),
     )
     return numbered.select(
         "member_id",
@@ -252,18 +259,14 @@ def visit_notices(receipts: DataFrame, counted: DataFrame, members: DataFrame, p
     told = members.join(primary_members(members).select("member_id"), "member_id", "left_semi").select(
         "member_id", "client_id", "loyalty_level", "visits_count"
     )
-    numbered = sequence_numbers(
+    visits = sequence_numbers(
         receipts.select("receipt_id", "client_id", "transaction_time", "first_delivery"),
         ["client_id"],
         [F.col("first_delivery")],
-        F.col("first_delivery.page_id"),
+        F.floor(F.col("first_delivery.page_id") / PAGES_COUNTED),
         "place",
-    )
-    visits = (
-        numbered.join(counted.select("client_id", "visits"), "client_id", "left")
-        .join(told, "client_id")
-        .withColumn("visit_no", (F.coalesce("visits_count", F.lit(0)) + F.coalesce("visits", F.lit(0)) + F.col("place")).cast("int"))
-    )
+        told.join(counted.select("client_id", "visits"), "client_id", "left"),
+    ).withColumn("visit_no", (F.coalesce("visits_count", F.lit(0)) + F.coalesce("visits", F.lit(0)) + F.col("place")).cast("int"))
     # a card depends only on the level and the number of visits, within ten
     kinds = visits.select("loyalty_level", F.pmod("visit_no", F.lit(10)).alias("visits_count")).distinct()
     keyed = kinds.withColumn("member_id", F.col("visits_count") + 100 * F.coalesce("loyalty_level", F.lit(0)))

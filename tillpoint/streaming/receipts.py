@@ -71,8 +71,9 @@ class ReceiptStore:
         self.root = root
         self.state = KeyedState(spark, root, "receipts", RECEIPTS, ["receipt_id"], buckets=buckets, merge=first_and_last)
         self.visits = KeyedState(spark, root, "visits", VISITS, ["client_id"], buckets=buckets)
+        # a receipt is new only once, so no row ever replaces another
         self.client_receipts = KeyedState(
-            spark, root, "client_receipts", CLIENT_RECEIPTS, ["client_id", "receipt_id"], buckets=buckets
+            spark, root, "client_receipts", CLIENT_RECEIPTS, ["client_id", "receipt_id"], buckets=buckets, merge=lambda rows, keys: rows
         )
         self.rejects = BatchTable(spark, root, "rejects", REJECTS)
         self.tasks = BatchTable(spark, root, "tasks", TASKS)

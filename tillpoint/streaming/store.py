@@ -38,7 +38,7 @@ class BatchTable:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Replace the rows of one batch."""
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").option("compression", "zstd").parquet(
             f"{self.path}/{BATCH_COLUMN}={batch_id}"
         )
 
@@ -149,7 +149,7 @@ class KeyedState:
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         # with one task per bucket, a bucket is one file
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        rows.write.mode("overwrite").option("compression", "zstd").partitionBy("bucket").parquet(folder)
 
     def _folder(self, level: int, begin: int) -> str:
         """Changes of ``fan_in ** level`` batches from ``begin`` on."""
