@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from tillpoint.llm import similar_sets as ss
 
@@ -69,6 +70,33 @@ def test_linked_sets_share_a_part():
             assert set(keys[owners == 0].tolist()) & set(keys[owners == 1].tolist())
 
 
+def test_sketches_tell_unlike_sets_apart():
+    """Of sets of any size that share a bucket, only those near the limit go on to be compared."""
+    rng = np.random.default_rng(4)
+    for n, m in ((150, 150), (500, 560), (1000, 1100), (9000, 9000), (16000, 17500)):
+        pool = rng.integers(0, 2**63, 2 * m).astype(np.uint64)
+        for common in (n, n * 19 // 20, n * 4 // 5):
+            sets = np.concatenate([pool[:n], pool[n - common : n - common + m]])
+            sketches = ss.bit_sketches(sets, np.array([n, m]))
+            distance = ss.sketch_distances(pa.array(sketches[:1]), pa.array(sketches[1:]))
+            assert distance[0] <= n + m - 2 * common
+            linked = 100 * common >= 85 * (n + m - common)
+            assert ss.may_be_similar(np.array([n]), np.array([m]), distance, 85)[0] == linked
+
+
+def test_bucket_of_unlike_sets_gives_no_pairs():
+    """Sets that each lost another tenth of one text have 80 % in common, too little for a link."""
+    rng = np.random.default_rng(5)
+    base, n = rng.integers(0, 2**63, 150).astype(np.uint64), 60
+    sets = [np.concatenate([rng.permutation(base)[:135], rng.integers(0, 2**63, 15).astype(np.uint64)]) for _ in range(n)]
+    sets.append(np.concatenate([sets[0][:148], rng.integers(0, 2**63, 2).astype(np.uint64)]))  # links with the first alone
+    first = np.array([np.frombuffer(s, np.uint64)[: ss.FIRST_WORDS] for s in ss.bit_sketches(np.concatenate(sets), np.full(n + 1, 150))])
+    own = np.arange(n + 1)
+    for nearest in (False, True):
+        pairs = ss.close_pairs(np.zeros(n + 1, np.int64), own, own, np.full(n + 1, 150), first, 85, nearest)
+        assert [sorted(p) for p in pairs.tolist()] == [[0, n]]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert ss.similar_text_groups(docs).count() == 0
